@@ -226,36 +226,44 @@ def count_users_and_hits_approx(
     ).select("action", "platform", "push_service", "local_date", "utm_source", "utm_medium", "utm_campaign", "users", "hits")
 
 
-def _slice(counts: DataFrame, action: str, alias: str) -> DataFrame:
-    return counts.where(F.col("action") == action).select(
-        *[F.col(k).alias(f"{alias}_{k}") for k in KEYS],
-        F.col("users").alias(f"{action}_users"),
-        F.col("hits").alias(f"{action}_hits"),
-    )
-
-
 def merge_chained(counts: DataFrame) -> DataFrame:
     """The dashboard's chained merge of the five action slices.
 
-    ``phone`` full-outer-joins ``message`` on all six keys (NULL never
-    matches); ``new_ad`` then joins on ``message``'s keys only, ``view_ad`` on
-    ``new_ad``'s and ``contact`` on ``view_ad``'s. A key missing from a middle
-    slice therefore splits into several rows, and a key with any NULL part
-    gives one row per slice. Output keys are the first non-NULL value across
-    the slices; missing metrics stay NULL.
+    The dashboard joins the slices in the order phone, message, new_ad,
+    view_ad, contact with full outer joins, each on equality of all six keys
+    with the *previous* slice's keys only (NULL never matches). For one key
+    that yields one row per maximal run of consecutive slices holding the key
+    (phone, view_ad and contact give two rows: phone; view_ad + contact), and
+    one row per slice when any key part is NULL. Missing metrics stay NULL.
+
+    Computed from the one-row-per-key table without any join: each key row is
+    expanded into its runs.
     """
-    merged = _slice(counts, ACTIONS[0], "s0")
-    for i in range(1, len(ACTIONS)):
-        right = _slice(counts, ACTIONS[i], f"s{i}")
-        cond = None
-        for k in KEYS:
-            c = F.col(f"s{i - 1}_{k}") == F.col(f"s{i}_{k}")
-            cond = c if cond is None else cond & c
-        merged = merged.join(right, cond, "full")
-    keys = [
-        F.coalesce(*[F.col(f"s{i}_{k}") for i in range(len(ACTIONS))]).alias(k) for k in KEYS
-    ]
-    return merged.select(*keys, *METRIC_COLUMNS)
+    keyed = merge_keyed(counts)
+    present = [F.col(f"{a}_hits").isNotNull() for a in ACTIONS]
+    any_null = F.lit(False)
+    for k in KEYS:
+        any_null = any_null | F.col(k).isNull()
+    runs = []
+    for i in range(len(ACTIONS)):
+        starts = present[i] if i == 0 else present[i] & (any_null | ~present[i - 1])
+        chained = F.lit(True)
+        members = {}
+        for s, action in enumerate(ACTIONS):
+            if s < i:
+                members[action] = F.lit(False)
+            elif s == i:
+                members[action] = F.lit(True)
+            else:
+                chained = chained & present[s]
+                members[action] = ~any_null & chained
+        fields = []
+        for metric in METRIC_COLUMNS:
+            action = metric.rsplit("_", 1)[0]
+            fields.append(F.when(members[action], F.col(metric)).alias(metric))
+        runs.append(F.when(starts, F.struct(*fields)))
+    exploded = keyed.select(*KEYS, F.explode(F.array_compact(F.array(*runs))).alias("_run"))
+    return exploded.select(*KEYS, *[F.col(f"_run.{m}").alias(m) for m in METRIC_COLUMNS])
 
 
 def merge_keyed(counts: DataFrame) -> DataFrame:

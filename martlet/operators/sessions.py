@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import event_param, instant_from_micros, local_date
-from martlet.operators.windows import BUCKET, max_before, sum_up_to, with_bucket
+from martlet.operators.windows import BUCKET, earlier_buckets, with_bucket
 
 # Mobile platforms and release app ids counted as classifieds-app traffic.
 MOBILE_PLATFORMS = ("ANDROID", "IOS")
@@ -101,23 +101,59 @@ def session_instants(
     device's first instant or one at least ``gap_minutes + 1`` whole minutes
     after the previous instant; ``session_n`` is the number of start instants
     at or before this one.
+
+    Each device's instants are cut into ``bucket_minutes`` buckets. Within a
+    bucket a window finds the previous instant; only a bucket's first instant
+    needs the previous bucket, whose last instant and start count come from a
+    per-bucket summary (one row per device and bucket) ordered per device.
     """
-    start_gap = (gap_minutes + 1) * MICROS_PER_MINUTE
+    gap = F.lit((gap_minutes + 1) * MICROS_PER_MINUTE)
     instants = with_bucket(
         traffic.groupBy(USER, TS).agg(F.count(F.lit(1)).alias("n_rows")),
         TS,
         bucket_minutes * MICROS_PER_MINUTE,
     )
-    flagged = max_before(instants, [USER], TS, "_prev_ts").withColumn(
+    in_bucket = Window.partitionBy(USER, BUCKET).orderBy(TS)
+    stepped = instants.withColumn("_inner_prev", F.lag(TS).over(in_bucket))
+    inner_start = (F.col("_inner_prev").isNotNull() & (F.col(TS) - F.col("_inner_prev") >= gap)).cast("int")
+    per_bucket = stepped.groupBy(USER, BUCKET).agg(
+        F.min(TS).alias("_first_ts"),
+        F.max(TS).alias("_last_ts"),
+        F.sum(inner_start).alias("_inner_starts"),
+    )
+    by_bucket = Window.partitionBy(USER).orderBy(BUCKET)
+    prior_last = F.lag("_last_ts").over(by_bucket)
+    summary = per_bucket.select(
+        USER, BUCKET, "_first_ts", "_inner_starts", prior_last.alias("_prior_last")
+    ).select(
+        USER,
+        BUCKET,
+        "_prior_last",
+        (
+            F.col("_inner_starts")
+            + (F.col("_prior_last").isNull() | (F.col("_first_ts") - F.col("_prior_last") >= gap)).cast("int")
+        ).alias("_bucket_starts"),
+    )
+    summary = summary.select(
+        USER,
+        BUCKET,
+        "_prior_last",
+        F.coalesce(F.sum("_bucket_starts").over(earlier_buckets(BUCKET, [USER])), F.lit(0)).alias(
+            "_prior_starts"
+        ),
+    )
+    prev = F.coalesce(F.col("_inner_prev"), F.col("_prior_last"))
+    flagged = stepped.join(summary, [USER, BUCKET]).withColumn(
+        "start_session", F.when(prev.isNull() | (F.col(TS) - prev >= gap), 1).otherwise(0).cast("int")
+    )
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.select(
+        USER,
+        TS,
+        "n_rows",
         "start_session",
-        F.when(
-            F.col("_prev_ts").isNull() | (F.col(TS) - F.col("_prev_ts") >= F.lit(start_gap)), 1
-        )
-        .otherwise(0)
-        .cast("int"),
-    )
-    counted = sum_up_to(flagged, [USER], TS, "start_session", "session_n", inclusive=True)
-    return counted.select(USER, TS, "n_rows", "start_session", F.col("session_n").cast("long"))
+        (F.col("_prior_starts") + F.sum("start_session").over(running)).cast("long").alias("session_n"),
+    )
 
 
 def flag_session_starts(

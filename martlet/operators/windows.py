@@ -6,10 +6,6 @@ all rows, so the helpers here split each key's timeline into fixed-size
 buckets of ``t``. The window runs per ``(key, bucket)`` and the contribution
 of earlier buckets comes from a per-bucket aggregate, which is tiny (one row
 per key and bucket) and is joined back. Results equal the unsplit window.
-
-Callers add the bucket column once with :func:`with_bucket` and pass its
-name, so consecutive helpers reuse the same ``(key, bucket)`` partitioning
-instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -23,32 +19,15 @@ BUCKET = "_bucket"
 
 
 def with_bucket(df: DataFrame, order: str, bucket_size: int, name: str = BUCKET) -> DataFrame:
-    """Adds ``name`` = ``order div bucket_size`` (integer bucket of a long ordering column)."""
+    """Adds ``name`` = ``floor(order / bucket_size)`` (integer bucket of a long ordering column)."""
     if bucket_size <= 0:
         raise ValueError("bucket_size must be positive")
     return df.withColumn(name, F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
 
 
-def max_before(
-    df: DataFrame, keys: Sequence[str], order: str, out: str, bucket: str = BUCKET
-) -> DataFrame:
-    """Adds ``out``: the largest ``order`` value of the same keys strictly below this row's.
-
-    Rows with equal ``order`` share the result; NULL for a key's first value.
-    """
-    keys = list(keys)
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(order).alias("_bmax"))
-    prior = per_bucket.select(
-        *keys,
-        bucket,
-        F.lag("_bmax").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_prior_max"),
-    )
-    inner = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        df.join(prior, [*keys, bucket])
-        .withColumn(out, F.coalesce(F.max(order).over(inner), F.col("_prior_max")))
-        .drop("_prior_max")
-    )
+def earlier_buckets(bucket: str = BUCKET, keys: Sequence[str] = ()) -> Window:
+    """Frame over a key's strictly earlier buckets, for per-bucket aggregates."""
+    return Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def sum_up_to(
@@ -70,12 +49,7 @@ def sum_up_to(
     prior = per_bucket.select(
         *keys,
         bucket,
-        F.coalesce(
-            F.sum("_bsum").over(
-                Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_prior_sum"),
+        F.coalesce(F.sum("_bsum").over(earlier_buckets(bucket, keys)), F.lit(0)).alias("_prior_sum"),
     )
     end = Window.currentRow if inclusive else -1
     inner = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, end)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators import push as P
 from martlet.operators import sessions as S
-from martlet.sources import output_dir, read_table, scan_event_range, write_partitions
+from martlet.sources import materialize, output_dir, read_table, scan_event_range, write_partitions
 from martlet.sources.tables import as_date
 
 START = dt.date(2024, 3, 1)
@@ -37,8 +37,27 @@ def _sessionized_relevant(traffic: DataFrame, tz: str, gap_minutes: int, bucket_
 
 
 def _opens_and_actions(traffic, tz, gap_minutes, bucket_minutes, link_prefix):
+    """Opens and actions, from one saved pass over the sessionized rows."""
     sessionized = _sessionized_relevant(traffic, tz, gap_minutes, bucket_minutes)
-    return P.select_push_opens(sessionized, link_prefix), P.classify_actions(sessionized)
+    opens = P.select_push_opens(sessionized, link_prefix).withColumn("_kind", F.lit("open"))
+    actions = P.classify_actions(sessionized)
+    both = materialize(
+        opens.select(
+            "_kind", "local_date", "session_id", "user_pseudo_id", "platform", "event_timestamp",
+            "utm_source", "utm_medium", "utm_campaign", "push_service", F.lit(None).cast("string").alias("action"),
+        ).unionByName(
+            actions.select(
+                F.lit("action").alias("_kind"), "local_date", "session_id", "user_pseudo_id", "platform",
+                "event_timestamp", *[F.lit(None).cast("string").alias(c) for c in
+                                     ("utm_source", "utm_medium", "utm_campaign", "push_service")], "action",
+            )
+        )
+    )
+    opens = both.where(F.col("_kind") == "open").drop("_kind", "action")
+    actions = both.where(F.col("_kind") == "action").select(
+        "local_date", "session_id", "user_pseudo_id", "platform", "event_timestamp", "action"
+    )
+    return opens, actions
 
 
 def scan_event_range_query(

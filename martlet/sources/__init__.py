@@ -7,7 +7,7 @@ from martlet.sources.tables import (
     scan_event_lookback,
     scan_event_range,
 )
-from martlet.sources.sinks import output_dir, path_exists, write_partitions
+from martlet.sources.sinks import materialize, output_dir, path_exists, write_partitions
 
 __all__ = [
     "APP_EVENTS_SCHEMA",
@@ -15,6 +15,7 @@ __all__ = [
     "read_table",
     "scan_event_lookback",
     "scan_event_range",
+    "materialize",
     "output_dir",
     "path_exists",
     "write_partitions",

@@ -26,6 +26,19 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the session's checkpoint folder and returns a DataFrame reading it.
+
+    Used where several branches of a job consume the same expensive
+    intermediate: they then read the saved rows instead of recomputing them,
+    and a lost executor costs a reread rather than a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, name: str, folder: str | None = None) -> str:
     """``folder`` if given, else a new, unique folder for ``name`` below the work root."""
     if folder:
