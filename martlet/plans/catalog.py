@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import acquisition, funnel, push, rfm, sales
+from martlet.plans import acquisition, funnel, loading, push, refresh, rfm, sales
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "load_app_events": loading.load_app_events,
+    "load_shop_orders": loading.load_shop_orders,
+    "daily_marts_refresh": refresh.daily_marts_refresh,
     "scan_event_range": push.scan_event_range_query,
     "extract_event_params": push.extract_event_params,
     "filter_app_traffic": push.filter_app_traffic,

@@ -7,7 +7,7 @@ from martlet.sources.tables import (
     scan_event_lookback,
     scan_event_range,
 )
-from martlet.sources.sinks import materialize, output_dir, path_exists, write_partitions
+from martlet.sources.sinks import materialize, output_dir, path_exists, touch, work_root, write_partitions
 
 __all__ = [
     "APP_EVENTS_SCHEMA",
@@ -18,5 +18,7 @@ __all__ = [
     "materialize",
     "output_dir",
     "path_exists",
+    "touch",
+    "work_root",
     "write_partitions",
 ]

@@ -54,6 +54,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty marker file at ``path`` (parents included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: str, mode: str = "append") -> None:
     """Writes ``df`` as parquet partitioned by ``partition_by``.
 
