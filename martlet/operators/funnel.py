@@ -70,19 +70,13 @@ def order_promo_flags(orders: DataFrame, product_id: Column | str) -> DataFrame:
     )
 
 
-def event_order_flags(events: DataFrame, flags: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
-    """Funnel events with their calendar weeks and the order flags of their purchase.
-
-    Each event joins delivered flag rows and, separately, all flag rows on
-    ``order_id``; ``k`` and ``m`` matches give ``max(k,1) * max(m,1)`` rows.
-    Events without an order id skip the joins entirely, so the many events
-    without one never meet in a single join partition.
-    """
+def funnel_event_rows(events: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
+    """Funnel events with their calendar week, first-touch week, screen and order id."""
     week = week_start(local_date(instant_from_micros("event_timestamp"), tz), "friday")
     first_week = week_start(
         local_date(instant_from_micros("user_first_touch_timestamp"), tz), "friday"
     )
-    e = events.where(F.col("event_name").isin(*FUNNEL_EVENT_NAMES)).select(
+    return events.where(F.col("event_name").isin(*FUNNEL_EVENT_NAMES)).select(
         week.alias("week"),
         first_week.alias("week_first_open"),
         "user_pseudo_id",
@@ -90,17 +84,27 @@ def event_order_flags(events: DataFrame, flags: DataFrame, tz: str = "Asia/Dubai
         event_param("firebase_screen").alias("firebase_screen"),
         event_param("order_id").alias("order_id"),
     )
+
+
+def attach_order_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """:func:`funnel_event_rows` with the order flags of their purchase.
+
+    Each row joins delivered flag rows and, separately, all flag rows on
+    ``order_id``; ``k`` and ``m`` matches give ``max(k,1) * max(m,1)`` rows.
+    Rows without an order id skip the joins entirely, so the many events
+    without one never meet in a single join partition.
+    """
     delivered = flags.where(F.col("wp_success_flg").isNotNull()).select(
         F.col("order_id").alias("_d_id"), "wp_success_flg"
     )
     every = flags.select(F.col("order_id").alias("_a_id"), "wp_all_flg")
     with_id = (
-        e.where(F.col("order_id").isNotNull())
+        rows.where(F.col("order_id").isNotNull())
         .join(delivered, F.col("order_id") == F.col("_d_id"), "left")
         .join(every, F.col("order_id") == F.col("_a_id"), "left")
         .drop("_d_id", "_a_id")
     )
-    without_id = e.where(F.col("order_id").isNull()).select(
+    without_id = rows.where(F.col("order_id").isNull()).select(
         "*",
         F.lit(None).cast("string").alias("wp_success_flg"),
         F.lit(None).cast("string").alias("wp_all_flg"),
@@ -108,6 +112,11 @@ def event_order_flags(events: DataFrame, flags: DataFrame, tz: str = "Asia/Dubai
     return with_id.unionByName(without_id)
 
 
+def event_order_flags(events: DataFrame, flags: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
+    """Funnel events with their calendar weeks and the order flags of their purchase."""
+    return attach_order_flags(funnel_event_rows(events, tz), flags)
+
+
 def label_funnel_events(flagged: DataFrame) -> DataFrame:
     """Step labels from event name, screen and order flags."""
     name = F.col("event_name")
