@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import acquisition, funnel, loading, push, refresh, rfm, sales
+from martlet.streaming import cohorts, orders, sessions
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_app_events": loading.load_app_events,
@@ -71,4 +72,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "category_weekly_sales": sales.category_weekly_sales,
     "repeat_purchase_share": sales.repeat_purchase_share,
     "order_local_calendar": sales.order_local_calendar,
+    "sessionize_events_stream": sessions.sessionize_events_stream,
+    "push_attribution_stream": sessions.push_attribution_stream,
+    "cohort_funnel_stream": cohorts.cohort_funnel_stream,
+    "order_lines_stream": orders.order_lines_stream,
+    "first_install_stream": cohorts.first_install_stream,
+    "rfm_metrics_stream": orders.rfm_metrics_stream,
 }
