@@ -108,10 +108,14 @@ def session_instants(
     per-bucket summary (one row per device and bucket) ordered per device.
     """
     gap = F.lit((gap_minutes + 1) * MICROS_PER_MINUTE)
-    instants = with_bucket(
-        traffic.groupBy(USER, TS).agg(F.count(F.lit(1)).alias("n_rows")),
-        TS,
-        bucket_minutes * MICROS_PER_MINUTE,
+    # One shuffle on (device, bucket) serves both the dedup to instants and the
+    # in-bucket window: a partitioning on (device, bucket) also clusters
+    # (device, bucket, instant).
+    instants = (
+        with_bucket(traffic.select(USER, TS), TS, bucket_minutes * MICROS_PER_MINUTE)
+        .repartition(USER, BUCKET)
+        .groupBy(USER, BUCKET, TS)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     in_bucket = Window.partitionBy(USER, BUCKET).orderBy(TS)
     stepped = instants.withColumn("_inner_prev", F.lag(TS).over(in_bucket))
