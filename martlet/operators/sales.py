@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import local_date, local_datetime, parse_json_or_null, week_start
 from martlet.functions.json import field, json_scalar_text
+from martlet.operators.windows import null_safe_join, position_in_order
 
 DELIVERED = "delivered"
 LINE_COLUMNS = (
@@ -118,22 +119,50 @@ def previous_product_purchase(lines: DataFrame, tz: str = "Asia/Dubai") -> DataF
 
     Lines are ordered by ``created_at``, then ``order_id``, then ``pos``; NULL
     user or product values form groups of their own.
+
+    The local date never decreases along that order, so the previous line's
+    date is the line's own date unless the line is the first of its
+    ``(user, product, date)``; a first line takes the key's previous purchase
+    day. Both steps are partitioned by day or run over one row per key and
+    day, so a user with a very large share of the lines (the NULL user, say)
+    is spread over many tasks.
     """
-    w = Window.partitionBy("user_id", "product_id").orderBy("created_at", "order_id", "pos")
-    return lines.withColumn("date", local_date("created_at", tz)).withColumn(
-        "preceding_date_purchase", F.lag("date").over(w)
+    keys = ["user_id", "product_id"]
+    dated = lines.withColumn("date", local_date("created_at", tz))
+    in_day = Window.partitionBy(*keys, "date").orderBy("created_at", "order_id", "pos")
+    days = dated.select(*keys, "date").distinct()
+    previous_day = days.select(
+        *keys, "date", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")).alias("_prev_day")
+    )
+    flagged = dated.withColumn("_first", F.row_number().over(in_day) == 1)
+    return null_safe_join(flagged, previous_day, [*keys, "date"]).select(
+        *lines.columns,
+        "date",
+        F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("date")).alias("preceding_date_purchase"),
     )
 
 
 def delivered_order_sequence(delivered: DataFrame) -> DataFrame:
-    """1-based position of each delivered order row among its user's, by time then id."""
-    w = Window.partitionBy("user_id").orderBy("created_at", "_id")
-    return delivered.select(
+    """1-based position of each delivered order row among its user's, by time then id.
+
+    Numbered per user and UTC day of ``created_at`` and shifted by the user's
+    earlier days, so a user holding many orders (NULL is one user) is not
+    numbered in a single task.
+    """
+    day = F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).alias("_day")
+    numbered = position_in_order(
+        delivered.select("_id", "user_id", "order_num", "created_at", day),
+        ["user_id"],
+        "_day",
+        ["created_at", "_id"],
+        "number_order",
+    )
+    return numbered.select(
         F.col("_id").alias("order_id"),
         "user_id",
         "order_num",
         "created_at",
-        F.row_number().over(w).cast("int").alias("number_order"),
+        F.col("number_order").cast("int").alias("number_order"),
     )
 
 

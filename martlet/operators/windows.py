@@ -58,3 +58,37 @@ def sum_up_to(
         .withColumn(out, F.col("_prior_sum") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
         .drop("_prior_sum")
     )
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on ``keys`` with NULL equal to NULL; the right side's copies of the keys are dropped."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def position_in_order(
+    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], out: str
+) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row among rows with the same ``keys``
+    (NULL is a value) ordered by ``order``, ties in arbitrary order.
+
+    ``bucket`` must never decrease along ``order`` (a day of the ordering
+    time, say). Rows are numbered per ``(keys, bucket)`` and shifted by the
+    row count of the key's earlier buckets, so one key never lands in one task.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(
+        *keys,
+        bucket,
+        F.coalesce(F.sum("_n").over(earlier_buckets(bucket, keys)), F.lit(0)).alias("_before"),
+    )
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
+    return (
+        null_safe_join(df, before, [*keys, bucket])
+        .withColumn(out, F.col("_before") + F.row_number().over(in_bucket))
+        .drop("_before")
+    )
