@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import sales as L
-from martlet.sources import read_table
+from martlet.sources import materialize, read_table
 
 TZ = "Asia/Dubai"
 
@@ -25,8 +25,12 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_product_purchase(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
-    """Delivered lines with the date of the user's previous purchase of the product."""
-    return L.previous_product_purchase(order_lines(spark, tables_dir), tz)
+    """Delivered lines with the date of the user's previous purchase of the product.
+
+    The parsed lines feed two branches (per-day numbering and the per-key
+    day list), so they are saved once instead of parsing the JSON twice.
+    """
+    return L.previous_product_purchase(materialize(order_lines(spark, tables_dir)), tz)
 
 
 def delivered_order_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +81,13 @@ def first_sku_week(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
 
 
 def sku_sales_mart(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
-    """The sales fact table of delivered order lines."""
+    """The sales fact table of delivered order lines.
+
+    The table and each user's first SKU week are both computed from the
+    categorised lines; their common input, the parsed order lines, is saved
+    once (inside :func:`previous_product_purchase`), so the order JSON is
+    parsed a single time while the cheaper joins above it run per branch.
+    """
     categorised = L.lines_with_categories(
         enrich_order_lines(spark, tables_dir, tz),
         product_subcategories(spark, tables_dir),

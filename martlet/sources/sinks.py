@@ -13,29 +13,42 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
+def _checkpoint_dir(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder or pass an output folder"
-        )
-    return root
+    return root or None
+
+
+def work_root(spark: SparkSession) -> str:
+    """The folder jobs write below when the caller names none.
+
+    The session's shared ``spark.checkpoint.dir`` if set, else the session's
+    table warehouse folder (``spark.sql.warehouse.dir``).
+    """
+    root = _checkpoint_dir(spark)
+    if root:
+        return root
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "martlet_work")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the session's checkpoint folder and returns a DataFrame reading it.
+    """Saves ``df`` with ``checkpoint()`` and returns a DataFrame reading the saved rows.
 
     Used where several branches of a job consume the same expensive
     intermediate: they then read the saved rows instead of recomputing them,
-    and a lost executor costs a reread rather than a recomputation.
+    and a lost executor costs a reread rather than a recomputation. The rows
+    go to the session's ``spark.checkpoint.dir``; a session without one gets
+    ``df`` back unchanged and each branch recomputes it.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    root = _checkpoint_dir(spark)
+    if root is None:
+        return df
+    sc = spark.sparkContext
     if not sc._jsc.sc().getCheckpointDir().isDefined():
-        sc.setCheckpointDir(work_root(df.sparkSession))
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
