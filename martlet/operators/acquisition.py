@@ -194,3 +194,29 @@ def attribution_source_summary(attribution: DataFrame) -> DataFrame:
     return per_user.groupBy("media_source").agg(
         F.count("user_id").alias("users"), F.sum("_rows").cast("long").alias("attribution_rows")
     )
+
+
+def acquisition_source_value(attribution: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users, buyers, delivered orders and delivered spend per source, campaign and channel.
+
+    A user counts once per ``(media_source, campaign, channel)`` group it has
+    attribution rows in (NULL is a value). Orders are delivered rows: distinct
+    order ids per user, and every delivered row's total (a repeated document
+    counts twice, as in the RFM metrics). Buyers are users with at least one
+    delivered order. Orders are reduced to one row per user before the join,
+    so a user with many orders costs one row in the join.
+    """
+    groups = ["media_source", "campaign", "channel"]
+    users = attribution.select(*groups, "user_id").distinct()
+    per_user = (
+        orders.where(F.col("state") == "delivered")
+        .groupBy("user_id")
+        .agg(F.count_distinct("_id").alias("_orders"), F.sum("total").alias("_spend"))
+    )
+    joined = users.join(per_user, "user_id", "left")
+    return joined.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("_orders") > 0, F.lit(1))).alias("buyers"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("delivered_orders"),
+        F.sum("_spend").cast("decimal(28,2)").alias("delivered_total"),
+    )

@@ -231,3 +231,44 @@ def session_daily_summary(instants: DataFrame, tz: str, platforms: DataFrame) ->
         F.count(F.lit(1)).alias("devices"),
         F.sum("events").cast("long").alias("events"),
     )
+
+
+# Session length bands in whole minutes from first to last event: (label, lower bound).
+SESSION_LENGTH_BANDS = (
+    ("0m", 0),
+    ("1-4m", 1),
+    ("5-14m", 5),
+    ("15-29m", 15),
+    ("30-59m", 30),
+    ("60m+", 60),
+)
+
+
+def session_length_distribution(instants: DataFrame, tz: str, platforms: DataFrame) -> DataFrame:
+    """Sessions, devices and events per local day, platform and session length band.
+
+    A session is a device's run with one counter on one local day (a session
+    crossing midnight counts on each day, as its ids do). Its length is the
+    whole minutes from its first to its last event on that day. Inputs are
+    those of :func:`session_daily_summary`.
+    """
+    day = local_date(instant_from_micros(TS), tz)
+    per_row = platforms.join(instants.select(USER, TS, "session_n"), [USER, TS]).withColumn("local_date", day)
+    per_session = per_row.groupBy("local_date", "platform", USER, "session_n").agg(
+        F.sum("n").alias("events"),
+        F.floor((F.max(TS) - F.min(TS)) / F.lit(MICROS_PER_MINUTE)).alias("_minutes"),
+    )
+    band = None
+    for label, low in reversed(SESSION_LENGTH_BANDS):
+        band = F.when(F.col("_minutes") >= low, F.lit(label)) if band is None else band.when(
+            F.col("_minutes") >= low, F.lit(label)
+        )
+    banded = per_session.withColumn("length_band", band)
+    per_device = banded.groupBy("local_date", "platform", "length_band", USER).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events")
+    )
+    return per_device.groupBy("local_date", "platform", "length_band").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("events").cast("long").alias("events"),
+    )

@@ -77,3 +77,10 @@ def user_attribution_mart(spark: SparkSession, tables_dir: str, tz=TZ, band_hour
 def attribution_source_summary(spark: SparkSession, tables_dir: str, tz=TZ, band_hours=BAND_HOURS) -> DataFrame:
     """Users and attribution rows per resolved acquisition source."""
     return A.attribution_source_summary(user_attribution_mart(spark, tables_dir, tz, band_hours))
+
+
+def acquisition_source_value(spark: SparkSession, tables_dir: str, tz=TZ, band_hours=BAND_HOURS) -> DataFrame:
+    """What each acquisition source brought: users, buyers, delivered orders and spend."""
+    return A.acquisition_source_value(
+        user_attribution_mart(spark, tables_dir, tz, band_hours), read_table(spark, tables_dir, "shop_orders")
+    )

@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "push_attribution_keyed": push.push_attribution_keyed,
     "push_attribution_incremental": push.push_attribution_incremental,
     "session_daily_summary": push.session_daily_summary,
+    "session_length_distribution": push.session_length_distribution,
     "push_open_daily_counts": push.push_open_daily_counts,
     "push_users_approx": push.push_users_approx,
     "form_contact_keys": acquisition.form_contact_keys,
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "users_with_first_install": acquisition.users_with_first_install,
     "user_attribution_mart": acquisition.user_attribution_mart,
     "attribution_source_summary": acquisition.attribution_source_summary,
+    "acquisition_source_value": acquisition.acquisition_source_value,
     "scan_event_lookback": funnel.scan_event_lookback_query,
     "order_promo_flags": funnel.order_promo_flags,
     "event_order_flags": funnel.event_order_flags,

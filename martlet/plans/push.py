@@ -103,6 +103,19 @@ def session_daily_summary(
     return S.session_daily_summary(instants, tz, platforms)
 
 
+def session_length_distribution(
+    spark: SparkSession, tables_dir: str, start=START, as_of=AS_OF, tz=TZ, gap_minutes=GAP_MINUTES
+) -> DataFrame:
+    """Sessions, devices and events per local day, platform and session length band.
+
+    Shows how long sessions run under the chosen gap, the input for tuning it.
+    """
+    traffic = _traffic(spark, tables_dir, start, as_of)
+    instants = S.session_instants(traffic.select(S.USER, S.TS), gap_minutes, BUCKET_MINUTES)
+    platforms = traffic.groupBy(S.USER, S.TS, "platform").agg(F.count(F.lit(1)).alias("n"))
+    return S.session_length_distribution(instants, tz, platforms)
+
+
 def select_push_opens(
     spark: SparkSession, tables_dir: str, start=START, as_of=AS_OF, tz=TZ,
     gap_minutes=GAP_MINUTES, link_prefix=P.APP_LINK_PREFIX,
