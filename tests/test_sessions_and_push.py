@@ -176,7 +176,9 @@ def test_session_length_bands_cut_at_whole_minutes(spark):
     t = micros(2024, 4, 1, 6, 0, 0)
     rows = [
         event(t, "a", user="short"),
-        event(t + 59 * MIN + 59_000_000, "b", user="short"),
+        event(t + 29 * MIN, "b", user="short"),
+        event(t + 58 * MIN, "c", user="short"),
+        event(t + 59 * MIN + 59_000_000, "d", user="short"),
         event(t, "a", user="long"),
         event(t + 30 * MIN, "b", user="long"),
         event(t + 60 * MIN, "c", user="long"),
@@ -186,4 +188,4 @@ def test_session_length_bands_cut_at_whole_minutes(spark):
     instants = S.session_instants(df.select("user_pseudo_id", "event_timestamp"))
     platforms = df.groupBy("user_pseudo_id", "event_timestamp", "platform").agg(F.count(F.lit(1)).alias("n"))
     got = {r.length_band: (r.sessions, r.events) for r in S.session_length_distribution(instants, "Asia/Almaty", platforms).collect()}
-    assert got == {"30-59m": (1, 2), "60m+": (1, 3), "0m": (1, 1)}
+    assert got == {"30-59m": (1, 4), "60m+": (1, 3), "0m": (1, 1)}
