@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martlet.operators import acquisition as A
 from martlet.operators import funnel as U
-from martlet.sources import APP_EVENTS_SCHEMA, SHOP_ORDERS_SCHEMA, output_dir, read_table
+from martlet.operators.windows import null_safe_join
+from martlet.sources import APP_EVENTS_SCHEMA, SHOP_ORDERS_SCHEMA, output_dir, path_exists, read_table
 from martlet.sources.tables import table_path
 from martlet.streaming.core import (
     BATCH,
@@ -19,8 +20,10 @@ from martlet.streaming.core import (
     key_bucket,
     read_result,
     read_store,
+    remove_folder,
     replace_partitions,
     run_until_caught_up,
+    staged,
     stream_folders,
     touched,
 )
@@ -39,12 +42,9 @@ INSTALL_FEED_SCHEMA = (
     "event_value STRING, event_name STRING, event_time TIMESTAMP, install_time TIMESTAMP, "
     "media_source STRING, channel STRING, campaign STRING"
 )
-INSTALL_STORE_SCHEMA = (
-    "platform STRING, customer_id STRING, event_name STRING, event_time TIMESTAMP, install_time TIMESTAMP, "
-    "media_source STRING, channel STRING, campaign STRING, batch_id BIGINT, bucket INT"
-)
 FIRST_INSTALL_SCHEMA = (
-    "customer_id STRING, install_time TIMESTAMP, media_source STRING, channel STRING, campaign STRING, bucket INT"
+    "platform STRING, customer_id STRING, install_time TIMESTAMP, media_source STRING, channel STRING, "
+    "campaign STRING, bucket INT"
 )
 FEEDS = (("ios", "install_events_ios"), ("android", "install_events_android"))
 
@@ -151,11 +151,16 @@ def first_install_stream(
 ) -> DataFrame:
     """Keeps each customer's earliest paid installs current as both feeds arrive.
 
-    Feed rows that carry a customer id are stored bucketed by customer. A
-    batch recomputes, for the buckets of its customers, the distinct installs
-    per feed (no cross-feed deduplication) and the rows at each customer's
-    earliest install time, ties kept; an earlier install arriving late
-    therefore replaces the customer's previous rows. Returns the result table.
+    Only rows at a customer's earliest install time matter, and the earliest
+    rows of all data are the earliest among (earliest rows so far) and (the
+    batch's earliest rows). So the result table itself is the state: a batch
+    reduces its feed rows to distinct installs per feed at each customer's
+    earliest time, reads the result buckets its customers fall in, and
+    replaces them with the earliest rows of both. Rows keep their feed, so an
+    install seen again in the same feed is not added twice, while the same
+    install in both feeds stays twice. Merging is idempotent, so a replayed
+    batch changes nothing. An earlier install arriving late replaces the
+    customer's previous rows. Returns the result table.
     """
     root = output_dir(spark, "first_install_stream", out_dir)
     folders = stream_folders(root)
@@ -167,16 +172,32 @@ def first_install_stream(
         for p, t in FEEDS
     ]
     source = feeds[0].unionByName(feeds[1])
+    feed_columns = ["platform", *A.INSTALL_COLUMNS]
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        distinct = rows.select(*feed_columns).distinct()
+        first_time = distinct.groupBy("customer_id").agg(F.min("install_time").alias("_first"))
+        return null_safe_join(distinct, first_time, ["customer_id"]).where(
+            F.col("install_time") == F.col("_first")
+        ).drop("_first")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        add_to_store(batch.withColumn(BUCKET, key_bucket(["customer_id"], buckets)), folders["store"], batch_id, [BUCKET])
-        stored = read_store(spark, folders["store"], INSTALL_STORE_SCHEMA)
-        hit = touched(stored.where(F.col(BATCH) == batch_id), BUCKET)
-        if not hit:
-            return
-        installs = A.distinct_installs(stored.where(F.col(BUCKET).isin(hit)))
-        firsts = A.first_installs(installs.select(*A.INSTALL_COLUMNS))
-        replace_partitions(firsts.withColumn(BUCKET, key_bucket(["customer_id"], buckets)), folders["result"], BUCKET)
+        staging = posixpath.join(root, "_staging", str(batch_id))
+        fresh = staged(
+            earliest(batch).withColumn(BUCKET, key_bucket(["customer_id"], buckets)), posixpath.join(staging, "batch")
+        )
+        hit = touched(fresh, BUCKET)
+        if hit:
+            rows = fresh.drop(BUCKET)
+            if path_exists(spark, folders["result"]):
+                current = read_store(spark, folders["result"], FIRST_INSTALL_SCHEMA).where(F.col(BUCKET).isin(hit))
+                rows = rows.unionByName(current.drop(BUCKET))
+            merged = staged(
+                earliest(rows).withColumn(BUCKET, key_bucket(["customer_id"], buckets)),
+                posixpath.join(staging, "merged"),
+            )
+            replace_partitions(merged, folders["result"], BUCKET)
+        remove_folder(spark, staging)
 
     run_until_caught_up(source, process, folders["checkpoint"])
     return read_result(spark, folders["result"], FIRST_INSTALL_SCHEMA, list(A.INSTALL_COLUMNS))

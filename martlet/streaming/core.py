@@ -17,6 +17,11 @@ therefore follow one pattern, run inside ``foreachBatch``:
    operators, reading only the matching store partitions, and replace their
    old versions in the result table.
 
+Where only a small part of the input can matter (a customer's earliest
+installs), the result table itself is the state: a batch merges its own
+reduced rows with the touched result partitions, staged in the stream's
+folder first so a partition is never rewritten from rows that read it.
+
 The stream's checkpoint records which input files each batch read, so a
 restart resumes with the first unprocessed batch; together with the
 idempotent steps above, nothing is lost or counted twice. When all input has
@@ -93,6 +98,23 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     write_partitions(rows, path, partition_by, mode="replace")
 
 
+def staged(rows: DataFrame, folder: str) -> DataFrame:
+    """Writes ``rows`` to ``folder`` and returns them read back.
+
+    Cuts the lineage before a result partition is replaced by rows computed
+    from its old version, so the replacement never reads what it overwrites.
+    """
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Deletes a staging folder this process wrote."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_result(spark: SparkSession, path: str, schema: str | StructType, columns: Sequence[str]) -> DataFrame:
     """The result table in its column order; empty when no batch has written it yet."""
     if not path_exists(spark, path):
