@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import rfm as R
 from martlet.operators import sales as L
-from martlet.sources import SHOP_ORDERS_SCHEMA, output_dir
+from martlet.operators.windows import null_safe_join
+from martlet.sources import SHOP_ORDERS_SCHEMA, output_dir, path_exists
 from martlet.sources.tables import table_path
 from martlet.streaming.core import (
+    BATCH,
     BUCKET,
     add_to_store,
     file_stream,
     key_bucket,
     read_result,
     read_store,
+    remove_folder,
     replace_partitions,
     run_until_caught_up,
+    staged,
     stream_folders,
     touched,
 )
@@ -30,10 +35,11 @@ ORDER_LINE_SCHEMA = (
 )
 ORDER_LINE_COLUMNS = [c.split()[0] for c in ORDER_LINE_SCHEMA.split(", ")]
 
-METRIC_ROW_SCHEMA = (
-    "user_id STRING, _id STRING, state STRING, total DECIMAL(18,2), _day DATE, batch_id BIGINT, bucket INT"
+APPLIED = "applied_batch"
+SEEN_ID_SCHEMA = "user_id STRING, _id STRING, batch_id BIGINT, bucket INT"
+RFM_STATE_SCHEMA = (
+    "user_id STRING, last_order_day DATE, cnt_orders BIGINT, total DECIMAL(28,2), applied_batch BIGINT, bucket INT"
 )
-RFM_RESULT_SCHEMA = "user_id STRING, last_order_day DATE, cnt_orders BIGINT, total DECIMAL(28,2), bucket INT"
 RFM_COLUMNS = ["user_id", "last_order_day", "cnt_orders", "total"]
 
 
@@ -81,28 +87,68 @@ def rfm_metrics_stream(
 ) -> DataFrame:
     """Keeps per-user delivered order metrics current as order documents arrive.
 
-    The store holds the five columns the metrics read, bucketed by user. A
-    batch recomputes the metrics of the buckets its users fall in, so a
-    repeated or stale copy arriving later is counted exactly as the batch job
-    counts it (distinct delivered ids, every delivered row's total). Returns
-    the result table: one row per user, NULL user included.
+    The result table (one row per user, bucketed by user) is the state, with
+    the id of the last batch applied to each bucket. A batch adds, per user,
+    its delivered spend (every row, repeats included), its latest delivered
+    day, and the number of delivered order ids not seen in any earlier batch;
+    earlier ids come from a narrow index of ``(user_id, _id)`` kept per
+    bucket and batch. Buckets already carrying this batch's id were updated
+    before a stop and are skipped when the batch is replayed, so nothing is
+    counted twice. Returns the result table: one row per user, NULL included.
     """
     root = output_dir(spark, "rfm_metrics_stream", out_dir)
     folders = stream_folders(root)
+    index = posixpath.join(root, "_seen_ids")
     source = file_stream(
         spark, source_path or table_path(tables_dir, "shop_orders"), SHOP_ORDERS_SCHEMA, max_files_per_trigger
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = R.order_metric_rows(batch, tz).withColumn(BUCKET, key_bucket(["user_id"], buckets))
-        add_to_store(rows, folders["store"], batch_id, [BUCKET])
-        stored = read_store(spark, folders["store"], METRIC_ROW_SCHEMA)
-        hit = touched(stored.where(F.col("batch_id") == batch_id), BUCKET)
-        if not hit:
-            return
-        affected = stored.where(F.col(BUCKET).isin(hit))
-        metrics = R.rfm_metrics(affected).withColumn(BUCKET, key_bucket(["user_id"], buckets))
-        replace_partitions(metrics, folders["result"], BUCKET)
+        staging = posixpath.join(root, "_staging", str(batch_id))
+        rows = staged(
+            R.order_metric_rows(batch, tz).withColumn(BUCKET, key_bucket(["user_id"], buckets)),
+            posixpath.join(staging, "rows"),
+        )
+        pending = set(touched(rows, BUCKET))
+        has_result = path_exists(spark, folders["result"])
+        if has_result and pending:
+            current = read_store(spark, folders["result"], RFM_STATE_SCHEMA).where(F.col(BUCKET).isin(sorted(pending)))
+            pending -= set(touched(current.where(F.col(APPLIED) >= batch_id), BUCKET))
+        if pending:
+            mine = rows.where(F.col(BUCKET).isin(sorted(pending)))
+            ids = mine.where(F.col("state") == R.DELIVERED).select("user_id", "_id", BUCKET).distinct()
+            if path_exists(spark, index):
+                seen = read_store(spark, index, SEEN_ID_SCHEMA).where(
+                    F.col(BUCKET).isin(sorted(pending)) & (F.col(BATCH) < batch_id)
+                )
+                ids = null_safe_join(ids, seen.select("user_id", "_id", BUCKET), ["user_id", "_id", BUCKET], "left_anti")
+            ids = staged(ids, posixpath.join(staging, "new_ids"))
+            add_to_store(ids, index, batch_id, [BUCKET])
+            delivered = F.col("state") == R.DELIVERED
+            batch_metrics = mine.groupBy("user_id").agg(
+                F.max(F.when(delivered, F.col("_day"))).alias("last_order_day"),
+                F.sum(F.when(delivered, F.col("total"))).alias("total"),
+            )
+            step = null_safe_join(
+                batch_metrics,
+                ids.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt_orders")),
+                ["user_id"],
+                "left",
+            ).select("user_id", "last_order_day", F.coalesce("cnt_orders", F.lit(0)).alias("cnt_orders"), "total")
+            if has_result:
+                before = read_store(spark, folders["result"], RFM_STATE_SCHEMA).where(F.col(BUCKET).isin(sorted(pending)))
+                step = step.unionByName(before.select("user_id", "last_order_day", "cnt_orders", "total"))
+            merged = step.groupBy("user_id").agg(
+                F.max("last_order_day").alias("last_order_day"),
+                F.sum("cnt_orders").cast("long").alias("cnt_orders"),
+                F.sum("total").cast("decimal(28,2)").alias("total"),
+            ).select(
+                *RFM_COLUMNS,
+                F.lit(batch_id).cast("long").alias(APPLIED),
+                key_bucket(["user_id"], buckets).alias(BUCKET),
+            )
+            replace_partitions(staged(merged, posixpath.join(staging, "merged")), folders["result"], BUCKET)
+        remove_folder(spark, staging)
 
     run_until_caught_up(source, process, folders["checkpoint"], None)
-    return read_result(spark, folders["result"], RFM_RESULT_SCHEMA, RFM_COLUMNS)
+    return read_result(spark, folders["result"], RFM_STATE_SCHEMA, RFM_COLUMNS)

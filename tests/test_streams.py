@@ -129,3 +129,31 @@ def test_order_lines_stream_resumes_without_duplicates(spark, tables_dir):
     land(shop, landing, "orders-2.parquet", ~first)
     got = orders.order_lines_stream(spark, tables_dir, out_dir=out, source_path=landing)
     assert_same(got, sales.order_lines(spark, tables_dir))
+
+
+def forget_last_commit(out_dir: str) -> None:
+    """Makes the stream replay its last batch, as after a stop between writing and committing."""
+    commits = os.path.join(out_dir, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_batches_are_not_counted_twice(spark, tables_dir):
+    shop = pq.read_table(os.path.join(tables_dir, "shop_orders.parquet"))
+    landing = new_folder()
+    part = np.random.default_rng(8).integers(0, 2, shop.num_rows)
+    land(shop, landing, "orders-0.parquet", part == 0)
+    land(shop, landing, "orders-1.parquet", part == 1)
+    rfm_out, lines_out = new_folder(), new_folder()
+    for _ in range(2):
+        orders.rfm_metrics_stream(spark, tables_dir, out_dir=rfm_out, source_path=landing, max_files_per_trigger=1)
+        orders.order_lines_stream(spark, tables_dir, out_dir=lines_out, source_path=landing, max_files_per_trigger=1)
+        forget_last_commit(rfm_out)
+        forget_last_commit(lines_out)
+    got = orders.rfm_metrics_stream(spark, tables_dir, out_dir=rfm_out, source_path=landing)
+    assert_same(got, rfm.rfm_metrics_as_of(spark, tables_dir, day=dt.date(9999, 12, 31)))
+    got = orders.order_lines_stream(spark, tables_dir, out_dir=lines_out, source_path=landing)
+    assert_same(got, sales.order_lines(spark, tables_dir))
