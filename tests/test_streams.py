@@ -157,3 +157,31 @@ def test_replayed_batches_are_not_counted_twice(spark, tables_dir):
     assert_same(got, rfm.rfm_metrics_as_of(spark, tables_dir, day=dt.date(9999, 12, 31)))
     got = orders.order_lines_stream(spark, tables_dir, out_dir=lines_out, source_path=landing)
     assert_same(got, sales.order_lines(spark, tables_dir))
+
+
+def test_replayed_funnel_and_install_batches_leave_the_results_unchanged(spark, tables_dir):
+    events = pq.read_table(os.path.join(tables_dir, "app_events.parquet"))
+    shop = pq.read_table(os.path.join(tables_dir, "shop_orders.parquet"))
+    ev_landing, ord_landing, funnel_out = new_folder(), new_folder(), new_folder()
+    half = np.random.default_rng(6).random(events.num_rows) < 0.5
+    land(events, ev_landing, "events-1.parquet", half)
+    land(events, ev_landing, "events-2.parquet", ~half)
+    land(shop, ord_landing, "orders.parquet", np.ones(shop.num_rows, dtype=bool))
+    kw = dict(out_dir=funnel_out, events_path=ev_landing, orders_path=ord_landing, max_files_per_trigger=1)
+    cohorts.cohort_funnel_stream(spark, tables_dir, **kw)
+    forget_last_commit(funnel_out)
+    got = cohorts.cohort_funnel_stream(spark, tables_dir, **kw)
+    assert_same(got, funnel.cohort_funnel_mart(spark, tables_dir, days=100_000))
+
+    install_out = new_folder()
+    landings = {"ios": new_folder(), "android": new_folder()}
+    for platform, name in cohorts.FEEDS:
+        feed = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
+        part = np.random.default_rng(7).integers(0, 2, feed.num_rows)
+        land(feed, landings[platform], "a.parquet", part == 0)
+        land(feed, landings[platform], "b.parquet", part == 1)
+    kw = dict(out_dir=install_out, ios_path=landings["ios"], android_path=landings["android"], max_files_per_trigger=1)
+    cohorts.first_install_stream(spark, tables_dir, **kw)
+    forget_last_commit(install_out)
+    got = cohorts.first_install_stream(spark, tables_dir, **kw)
+    assert_same(got, acquisition.first_installs(spark, tables_dir))
