@@ -12,6 +12,8 @@ Each mart is written to its own folder below ``root``:
 * ``sku_sales``         recomputed and replaced as a whole.
 
 Every write replaces what it covers, so running a mart twice leaves one copy.
+Without an explicit ``root`` the marts go below the work root in a folder
+named after the input folder, so different inputs never share marts.
 After a mart is written, a marker ``_progress/<as_of>/<mart>`` is created; a
 rerun for the same day skips the marts that have a marker, so a refresh that
 was stopped part-way resumes with the first unfinished mart. A write that was
@@ -21,6 +23,7 @@ stopped before its job committed leaves no marker and is simply redone.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 from collections.abc import Callable
 
@@ -69,12 +72,18 @@ WRITERS: dict[str, Callable[[SparkSession, str, dt.date, str], None]] = {
 }
 
 
+def default_root(spark: SparkSession, tables_dir: str) -> str:
+    """Marts folder used when none is given: one per input folder, below the work root."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(work_root(spark), "martlet", "marts", digest)
+
+
 def refresh_marts(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, root: str | None = None
 ) -> list[tuple[str, str, bool]]:
     """Writes the marts not yet done for ``as_of``; returns ``(mart, path, written_now)``."""
     as_of = as_date(as_of)
-    root = root or posixpath.join(work_root(spark), "martlet", "marts")
+    root = root or default_root(spark, tables_dir)
     done = []
     for mart in MARTS:
         path = posixpath.join(root, mart)
