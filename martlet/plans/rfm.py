@@ -91,6 +91,11 @@ def rfm_segment_daily_counts(spark: SparkSession, tables_dir: str, start=START,
     return R.rfm_segment_daily_counts(rfm_history_rows(spark, tables_dir, start, end, tz))
 
 
+def rfm_segment_value(spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ) -> DataFrame:
+    """Buyers, delivered orders and delivered spend per segment and snapshot day."""
+    return R.rfm_segment_value(_orders(spark, tables_dir), _users(spark, tables_dir), start, end, tz)
+
+
 def rfm_segment_transitions(spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ) -> DataFrame:
     """Day-over-day segment changes of buyers within the range."""
     return R.rfm_segment_transitions(rfm_history_rows(spark, tables_dir, start, end, tz), start)
