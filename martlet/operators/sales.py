@@ -365,6 +365,30 @@ def repeat_purchase_share(history_lines: DataFrame) -> DataFrame:
     return out.withColumn("repeat_share", F.col("repeat_lines") / F.col("lines"))
 
 
+def sku_weekly_repeat_rate(lines: DataFrame, products: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
+    """Per SKU and Sunday week: buyers, buyers who bought the SKU in an earlier week, and their share.
+
+    Lines without a user or without a known SKU are left out (there is no
+    buyer or no SKU to repeat). Each user is reduced to one row per SKU and
+    week before the first week is found, so the window runs over at most one
+    row per week of a user and SKU.
+    """
+    prod = products.select(F.col("_id").alias("_prod_id"), "sku")
+    week = week_start(local_date("created_at", tz), "sunday")
+    bought = (
+        lines.join(prod, F.col("product_id") == F.col("_prod_id"))
+        .where(F.col("user_id").isNotNull() & F.col("sku").isNotNull())
+        .select("user_id", "sku", week.alias("week"))
+        .distinct()
+    )
+    first = F.min("week").over(Window.partitionBy("user_id", "sku"))
+    per_week = bought.withColumn("_repeat", F.col("week") > first).groupBy("sku", "week").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeat_buyers"),
+    )
+    return per_week.withColumn("repeat_share", (F.col("repeat_buyers") / F.col("buyers")).cast("double"))
+
+
 def order_local_calendar(orders: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
     """Every order row's local wall-clock time, date, Sunday week and Friday week."""
     day = local_date("created_at", tz)

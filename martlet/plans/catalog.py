@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sku_weekly_sales": sales.sku_weekly_sales,
     "category_weekly_sales": sales.category_weekly_sales,
     "repeat_purchase_share": sales.repeat_purchase_share,
+    "sku_weekly_repeat_rate": sales.sku_weekly_repeat_rate,
     "order_local_calendar": sales.order_local_calendar,
     "sessionize_events_stream": sessions.sessionize_events_stream,
     "push_attribution_stream": sessions.push_attribution_stream,

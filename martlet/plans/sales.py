@@ -106,6 +106,11 @@ def category_weekly_sales(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFr
     return L.category_weekly_sales(sku_sales_mart(spark, tables_dir, tz))
 
 
+def sku_weekly_repeat_rate(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
+    """Per SKU and week, the share of its buyers who had bought it in an earlier week."""
+    return L.sku_weekly_repeat_rate(order_lines(spark, tables_dir), read_table(spark, tables_dir, "products"), tz)
+
+
 def repeat_purchase_share(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
     """Weekly share of delivered lines repeating an earlier purchase."""
     return L.repeat_purchase_share(previous_product_purchase(spark, tables_dir, tz))
