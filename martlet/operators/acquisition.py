@@ -220,3 +220,43 @@ def acquisition_source_value(attribution: DataFrame, orders: DataFrame) -> DataF
         F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("delivered_orders"),
         F.sum("_spend").cast("decimal(28,2)").alias("delivered_total"),
     )
+
+
+def acquisition_cohort_spend(attribution: DataFrame, orders: DataFrame) -> DataFrame:
+    """Early value of each acquisition group: delivered spend in the first 7 and 30 days after signup.
+
+    Per ``(media_source, campaign, channel)`` (NULL is a value): users,
+    buyers and distinct delivered orders within 30 days, and delivered spend
+    (every delivered row's total) within 7 and within 30 days. A window
+    starts at the signup instant and excludes its end; orders placed before
+    signup do not count. Each user's orders are summed before the groups are
+    formed, so a user with many orders costs one row per group.
+    """
+    groups = ["media_source", "campaign", "channel"]
+    users = attribution.select(*groups, "user_id", "created_at_user").distinct()
+    signups = users.select("user_id", "created_at_user").distinct()
+    delivered = orders.where(F.col("state") == "delivered").select(
+        F.col("user_id").alias("_o_user"), "_id", "total", "created_at"
+    )
+    since = F.col("created_at") - F.col("created_at_user")
+    in_7 = (since >= F.expr("INTERVAL 0 DAYS")) & (since < F.expr("INTERVAL 7 DAYS"))
+    in_30 = (since >= F.expr("INTERVAL 0 DAYS")) & (since < F.expr("INTERVAL 30 DAYS"))
+    per_user = (
+        signups.join(delivered, F.col("user_id") == F.col("_o_user"))
+        .where(in_30)
+        .groupBy("user_id", "created_at_user")
+        .agg(
+            F.count_distinct("_id").alias("_orders_30d"),
+            F.sum(F.when(in_7, F.col("total"))).alias("_spend_7d"),
+            F.sum("total").alias("_spend_30d"),
+        )
+    )
+    joined = users.join(per_user, ["user_id", "created_at_user"], "left")
+    return joined.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("_orders_30d") > 0, F.lit(1))).alias("buyers_30d"),
+        F.coalesce(F.sum("_orders_30d"), F.lit(0)).cast("long").alias("orders_30d"),
+        F.sum("_spend_7d").cast("decimal(28,2)").alias("spend_7d"),
+        F.sum("_spend_30d").cast("decimal(28,2)").alias("spend_30d"),
+    )
+

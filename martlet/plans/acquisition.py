@@ -84,3 +84,10 @@ def acquisition_source_value(spark: SparkSession, tables_dir: str, tz=TZ, band_h
     return A.acquisition_source_value(
         user_attribution_mart(spark, tables_dir, tz, band_hours), read_table(spark, tables_dir, "shop_orders")
     )
+
+
+def acquisition_cohort_spend(spark: SparkSession, tables_dir: str, tz=TZ, band_hours=BAND_HOURS) -> DataFrame:
+    """Delivered spend in the first 7 and 30 days after signup per source, campaign and channel."""
+    return A.acquisition_cohort_spend(
+        user_attribution_mart(spark, tables_dir, tz, band_hours), read_table(spark, tables_dir, "shop_orders")
+    )

@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_attribution_mart": acquisition.user_attribution_mart,
     "attribution_source_summary": acquisition.attribution_source_summary,
     "acquisition_source_value": acquisition.acquisition_source_value,
+    "acquisition_cohort_spend": acquisition.acquisition_cohort_spend,
     "scan_event_lookback": funnel.scan_event_lookback_query,
     "order_promo_flags": funnel.order_promo_flags,
     "event_order_flags": funnel.event_order_flags,
