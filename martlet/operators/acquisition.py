@@ -148,12 +148,11 @@ def users_with_first_install(matched: DataFrame, firsts: DataFrame) -> DataFrame
     )
 
 
-def resolve_attribution(rows: DataFrame) -> DataFrame:
-    """Chooses the offline, paid or organic value of each attributed field.
+def offline_credit(guard: str) -> F.Column:
+    """Whether a user/form/install row credits field ``guard`` to the promoter form.
 
-    ``offline(g)`` holds when column ``g`` is set and the form's date is before
-    the install's UTC date, or there is no install, or the install source is
-    ``restricted``. Each field has its own guard, so a row can mix sources.
+    Holds when ``guard`` is set and the form's date is before the install's
+    UTC date, or there is no install, or the install source is ``restricted``.
     """
     form_day = F.to_date(F.col("timestamp"))
     install_day = utc_date("install_time")
@@ -162,9 +161,18 @@ def resolve_attribution(rows: DataFrame) -> DataFrame:
         | F.col("install_time").isNull()
         | (F.col("media_source") == RESTRICTED_SOURCE)
     )
+    return F.col(guard).isNotNull() & F.coalesce(reason, F.lit(False))
+
+
+def resolve_attribution(rows: DataFrame) -> DataFrame:
+    """Chooses the offline, paid or organic value of each attributed field.
 
+    ``offline(g)`` holds when column ``g`` is set and the form's date is before
+    the install's UTC date, or there is no install, or the install source is
+    ``restricted``. Each field has its own guard, so a row can mix sources.
+    """
     def offline(guard: str) -> F.Column:
-        return F.col(guard).isNotNull() & F.coalesce(reason, F.lit(False))
+        return offline_credit(guard)
 
     return rows.select(
         "user_id",
@@ -260,3 +268,28 @@ def acquisition_cohort_spend(attribution: DataFrame, orders: DataFrame) -> DataF
         F.sum("_spend_30d").cast("decimal(28,2)").alias("spend_30d"),
     )
 
+
+def promoter_performance(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users, buyers, delivered orders and delivered spend per street promoter.
+
+    ``rows`` are user/form/install rows (:func:`users_with_first_install`);
+    a user counts for a promoter when the attribution credits the promoter
+    field to the form (:func:`offline_credit`). Promoter codes are compared
+    trimmed and upper-cased, so ``'pr-014 '`` and ``'PR-014'`` are one
+    promoter. Orders count as in :func:`acquisition_source_value`.
+    """
+    credited = rows.where(offline_credit("promoter")).select(
+        F.upper(F.trim(F.col("promoter"))).alias("promoter"), "user_id"
+    ).distinct()
+    per_user = (
+        orders.where(F.col("state") == "delivered")
+        .groupBy("user_id")
+        .agg(F.count_distinct("_id").alias("_orders"), F.sum("total").alias("_spend"))
+    )
+    return credited.join(per_user, "user_id", "left").groupBy("promoter").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("_orders") > 0, F.lit(1))).alias("buyers"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("delivered_orders"),
+        F.sum("_spend").cast("decimal(28,2)").alias("delivered_total"),
+    )
+

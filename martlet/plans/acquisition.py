@@ -91,3 +91,11 @@ def acquisition_cohort_spend(spark: SparkSession, tables_dir: str, tz=TZ, band_h
     return A.acquisition_cohort_spend(
         user_attribution_mart(spark, tables_dir, tz, band_hours), read_table(spark, tables_dir, "shop_orders")
     )
+
+
+def promoter_performance(spark: SparkSession, tables_dir: str, tz=TZ, band_hours=BAND_HOURS) -> DataFrame:
+    """Users credited to each street promoter and what they went on to buy."""
+    return A.promoter_performance(
+        users_with_first_install(spark, tables_dir, tz, band_hours), read_table(spark, tables_dir, "shop_orders")
+    )
+

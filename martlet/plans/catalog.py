@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "attribution_source_summary": acquisition.attribution_source_summary,
     "acquisition_source_value": acquisition.acquisition_source_value,
     "acquisition_cohort_spend": acquisition.acquisition_cohort_spend,
+    "promoter_performance": acquisition.promoter_performance,
     "scan_event_lookback": funnel.scan_event_lookback_query,
     "order_promo_flags": funnel.order_promo_flags,
     "event_order_flags": funnel.event_order_flags,
