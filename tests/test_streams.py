@@ -185,3 +185,14 @@ def test_replayed_funnel_and_install_batches_leave_the_results_unchanged(spark,
     forget_last_commit(install_out)
     got = cohorts.first_install_stream(spark, tables_dir, **kw)
     assert_same(got, acquisition.first_installs(spark, tables_dir))
+
+
+def test_replayed_session_batch_leaves_the_sessions_unchanged(spark, tables_dir, event_parts):
+    table, parts = event_parts
+    landing, out = new_folder(), new_folder()
+    for name, mask in parts:
+        land(table, landing, name, mask)
+    sessions.sessionize_events_stream(spark, tables_dir, out_dir=out, source_path=landing, max_files_per_trigger=3)
+    forget_last_commit(out)
+    got = sessions.sessionize_events_stream(spark, tables_dir, out_dir=out, source_path=landing, max_files_per_trigger=3)
+    assert_same(got, push.sessionize_events(spark, tables_dir))
