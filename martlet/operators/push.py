@@ -133,24 +133,20 @@ def credited_actions(actions: DataFrame, opens: DataFrame, bucket_minutes: int =
     """Each distinct action instant with, per campaign tag of its session, the earlier opens.
 
     Columns: ``action, local_date, platform, user_pseudo_id, push_service,
-    utm_source, utm_medium, utm_campaign, actions, earlier_opens``, where
-    ``actions`` is the number of identical action rows and ``earlier_opens``
-    the number of open rows with that tag strictly before the action (> 0).
-    Hits of the pair table are ``actions * earlier_opens``.
+    utm_source, utm_medium, utm_campaign, actions, earlier_opens``, one row
+    per action row and tag, where ``actions`` is 1 and ``earlier_opens`` the
+    number of open rows with that tag strictly before the action (> 0).
+    Hits of the pair table are the sum of ``actions * earlier_opens``.
     """
     tag = F.struct(*[F.col(t) for t in TAGS]).alias("_tag")
-    open_counts = opens.groupBy("session_id", tag, "event_timestamp").agg(
-        F.count(F.lit(1)).alias("_opens")
-    )
-    first_open = open_counts.groupBy("session_id", "_tag").agg(
-        F.min("event_timestamp").alias("_first_open")
-    )
-    action_counts = actions.groupBy(
+    # Raw rows (one open or action each) go straight into the running sum:
+    # counting identical rows first would cost two more shuffles and change
+    # no sum.
+    open_rows = opens.select("session_id", tag, "event_timestamp", F.lit(1).cast("long").alias("_opens"))
+    first_open = open_rows.groupBy("session_id", "_tag").agg(F.min("event_timestamp").alias("_first_open"))
+    candidates = actions.select(
         "action", "session_id", "local_date", "platform", "user_pseudo_id", "event_timestamp"
-    ).agg(F.count(F.lit(1)).alias("actions"))
-    candidates = action_counts.join(first_open, "session_id").where(
-        F.col("event_timestamp") > F.col("_first_open")
-    )
+    ).join(first_open, "session_id").where(F.col("event_timestamp") > F.col("_first_open"))
     timeline = candidates.select(
         "session_id",
         "_tag",
@@ -160,9 +156,9 @@ def credited_actions(actions: DataFrame, opens: DataFrame, bucket_minutes: int =
         "local_date",
         "platform",
         "user_pseudo_id",
-        "actions",
+        F.lit(1).cast("long").alias("actions"),
     ).unionByName(
-        open_counts.select(
+        open_rows.select(
             "session_id",
             "_tag",
             "event_timestamp",
