@@ -89,20 +89,24 @@ def funnel_event_rows(events: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
 def attach_order_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
     """:func:`funnel_event_rows` with the order flags of their purchase.
 
-    Each row joins delivered flag rows and, separately, all flag rows on
-    ``order_id``; ``k`` and ``m`` matches give ``max(k,1) * max(m,1)`` rows.
-    Rows without an order id skip the joins entirely, so the many events
-    without one never meet in a single join partition.
+    Each row meets the delivered flag rows and, separately, all flag rows of
+    its ``order_id``; ``k`` and ``m`` matches give ``max(k,1) * max(m,1)``
+    rows. The flags are gathered per order once (an order has a handful of
+    stored copies), so the order text is scanned a single time and each
+    event joins one row per order; exploding the two lists gives the
+    product. Rows without an order id skip the join entirely, so the many
+    events without one never meet in a single join partition.
     """
-    delivered = flags.where(F.col("wp_success_flg").isNotNull()).select(
-        F.col("order_id").alias("_d_id"), "wp_success_flg"
+    per_order = flags.groupBy(F.col("order_id").alias("_o_id")).agg(
+        F.collect_list("wp_success_flg").alias("_delivered"),
+        F.collect_list("wp_all_flg").alias("_every"),
     )
-    every = flags.select(F.col("order_id").alias("_a_id"), "wp_all_flg")
     with_id = (
         rows.where(F.col("order_id").isNotNull())
-        .join(delivered, F.col("order_id") == F.col("_d_id"), "left")
-        .join(every, F.col("order_id") == F.col("_a_id"), "left")
-        .drop("_d_id", "_a_id")
+        .join(per_order, F.col("order_id") == F.col("_o_id"), "left")
+        .withColumn("wp_success_flg", F.explode_outer("_delivered"))
+        .withColumn("wp_all_flg", F.explode_outer("_every"))
+        .drop("_o_id", "_delivered", "_every")
     )
     without_id = rows.where(F.col("order_id").isNull()).select(
         "*",
