@@ -8,48 +8,45 @@ callers may pass any other folder.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    return root or None
-
-
 def work_root(spark: SparkSession) -> str:
-    """The folder jobs write below when the caller names none.
+    """The shared folder jobs write below when the caller names none.
 
-    The session's shared ``spark.checkpoint.dir`` if set, else the session's
-    table warehouse folder (``spark.sql.warehouse.dir``).
+    This is the session's ``spark.checkpoint.dir``. A local session without
+    one gets a new temporary folder, which is set as its checkpoint folder. On
+    a cluster the setting is required: executors do not see each other's disks.
     """
-    root = _checkpoint_dir(spark)
-    if root:
-        return root
-    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "martlet_work")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="martlet-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Saves ``df`` with ``checkpoint()`` and returns a DataFrame reading the saved rows.
+    """Saves ``df`` as parquet in the shared work folder and returns a DataFrame reading it.
 
     Used where several branches of a job consume the same expensive
-    intermediate: they then read the saved rows instead of recomputing them,
-    and a lost executor costs a reread rather than a recomputation. The rows
-    go to the session's ``spark.checkpoint.dir``; a session without one gets
-    ``df`` back unchanged and each branch recomputes it.
+    intermediate: they read the saved rows, and only the columns they need,
+    instead of recomputing them. A lost executor costs a reread. The folder is
+    removed when the session's JVM ends.
     """
     spark = df.sparkSession
-    root = _checkpoint_dir(spark)
-    if root is None:
-        return df
-    sc = spark.sparkContext
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = posixpath.join(work_root(spark), "martlet", "saved", uuid.uuid4().hex)
+    df.write.parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_dir(spark: SparkSession, name: str, folder: str | None = None) -> str:
