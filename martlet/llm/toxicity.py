@@ -1,9 +1,9 @@
 """Toxicity scores by compression distance.
 
 Two Zstandard dictionaries are built from labelled texts: one of the words that mark toxic texts, one of
-ordinary words that look like them. The windows compared are single words, written several times so that the cost of a
-match does not hide its gain. A toxic word is already in the first dictionary and compresses better with it; the part of
-the word saved is its distance. A text counts as its most distant word, and labelled texts calibrate how
+common ordinary words. The windows compared are single words between edge marks that both dictionaries have too, so
+only a word that stands whole in the toxic dictionary is matched in one piece. The bytes this saves over
+the ordinary dictionary, for each byte of the word, are its distance. A text counts as its most distant word, and labelled texts calibrate how
 likely a text with that distance is toxic.
 """
 
@@ -23,14 +23,12 @@ from martlet.llm.text import map_texts, split_words
 from martlet.sources import materialize, read_table
 
 SAMPLE = 2000  # toxic texts that are learned from; ordinary ones are twice as many
-REPEATS = 4
 SUPPORT = 5  # texts, and different words before it, that a toxic word needs
 RATIO = 12  # times as common in toxic texts
-MATCH_BYTES = 2  # what a match costs
-LEAST_GAIN = 3  # bytes; less says nothing about a short word
-ALIKE = 0.9  # distance from which an ordinary word is put into the ordinary dictionary
 TOXIC = 0.7
 MARKS = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+COMMON = 20  # words of the ordinary dictionary
+EDGE = "\x01\x02\x03\x04\x05\x06"
 TAIL = b" ---------------- "  # the last bytes of a dictionary are not searched
 
 
@@ -38,8 +36,9 @@ class ToxicityModel:
     """Both dictionaries and the calibration from distances to probabilities."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
-        self.toxic = b" " + " ".join(reversed(toxic)).encode() + TAIL
-        self.ordinary = b" " + " ".join(reversed(ordinary)).encode() + TAIL
+        self.toxic, self.ordinary = [
+            EDGE.join(["", *reversed(words), ""]).encode() + TAIL for words in (toxic, ordinary)
+        ]
         self.steps, self.chances = np.zeros(1), np.zeros(1)
         self._start()
 
@@ -47,7 +46,7 @@ class ToxicityModel:
         self.seen: dict[str, float] = {}
         self.packers = [
             zstandard.ZstdCompressor(
-                level=3,
+                level=12,
                 dict_data=zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                 write_content_size=False,
                 write_checksum=False,
@@ -64,15 +63,15 @@ class ToxicityModel:
         self._start()
 
     def word_distance(self, word: str) -> float:
-        """Part of the word that the toxic dictionary saves over the ordinary one; about 1 for a word it has."""
+        """Bytes the toxic dictionary saves over the ordinary one, for each byte of the word; above 1 for a word it has."""
         if (known := self.seen.get(word)) is not None:
             return known
         letters = MARKS.sub("", word)
-        window = (f" {letters}" * REPEATS + " ").encode()
+        window = f"{EDGE}{letters}{EDGE}".encode()
         gain = len(self.packers[0].compress(window)) - len(self.packers[1].compress(window)) if letters else 0
         if len(self.seen) > 500_000:
             self.seen.clear()
-        self.seen[word] = share = (gain + MATCH_BYTES) / (len(letters.encode()) + 1) if gain >= LEAST_GAIN else 0.0
+        self.seen[word] = share = max(0, gain) / max(1, len(letters.encode()))
         return share
 
     def distances(self, texts: pa.Array) -> np.ndarray:
@@ -140,9 +139,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         if support >= SUPPORT and share > RATIO * other:
             weights[word] = share * np.log(share / other)
     strong = sorted(weights, key=lambda w: (-weights[w], w))
-    first = ToxicityModel(strong, [])
-    alike = [w for w in sorted(plain) if w not in weights and first.word_distance(w) >= ALIKE]
-    model = ToxicityModel(strong, alike)
+    common = sorted(set(plain) - set(weights), key=lambda w: (-plain[w], w))[:COMMON]
+    model = ToxicityModel(strong, common)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     marked = map_texts(texts, "text", "distance DOUBLE", lambda t: [shared.value.distances(t)], keep=["toxic"]).toPandas()
     toxic = marked["toxic"].to_numpy(float)
