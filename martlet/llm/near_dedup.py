@@ -6,12 +6,13 @@ each chunk is indexed five times, each time without one of its bytes: every such
 with a similarity of 0.8 differ in 10 bytes on average and share no key in about two cases in a million.
 
 Equal sets are reduced to one first. Sets that share keys, directly or over others, form a cluster, found
-from links to the smallest member of each key. Inside a cluster the full sets are compared, in blocks of
-a bounded size, and only as long as they are not yet connected. Confirmed links give the final groups.
+from links to the smallest member of each key. Inside a cluster the full sets are compared, each only with
+sets of about its size, in blocks of a bounded size, and only as long as they are not yet connected. Confirmed links give the final groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,10 +75,12 @@ def set_digests(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix((total[bounds[1:]] - total[bounds[:-1]]) ^ mix(sizes)), np.uint64(0)).view(np.int64)
 
 
-def link_sets(values: np.ndarray, bounds: np.ndarray, side: np.ndarray | None, similarity: int) -> list[tuple[int, int]]:
+def link_sets(
+    values: np.ndarray, bounds: np.ndarray, side: np.ndarray | None, guest: np.ndarray, similarity: int
+) -> list[tuple[int, int]]:
     """Links that connect all sets whose intersection is at least ``similarity`` per cent of their union.
 
-    With ``side``, only sets of different sides are compared. Sets that earlier links already connect are not
+    With ``side``, only sets of different sides are compared. Two ``guest`` sets are not compared. Sets that earlier links already connect are not
     compared again, so a group of n sets gives n - 1 links.
     """
     n, sizes = len(bounds) - 1, np.diff(bounds)
@@ -86,6 +89,7 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, side: np.ndarray | None, s
     for i in range(n - 1):
         other = np.arange(i + 1, n)
         fits = (group[other] != group[i]) & (100 * np.minimum(sizes[other], sizes[i]) >= similarity * np.maximum(sizes[other], sizes[i]))
+        fits &= ~(guest[other] & guest[i])
         if side is not None:
             fits &= side[other] != side[i]
         other = other[fits]
@@ -156,7 +160,6 @@ def _confirm(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, words: int,
     found = clusters.select(F.col("a").alias("node"), F.col("b").alias("cluster"))
     found = found.unionByName(clusters.select(F.col("b").alias("node"), F.col("b").alias("cluster")).distinct())
     members = materialize(found.join(nodes.drop("keys"), "node"))
-    size = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_ITEMS).alias("blocks"))
     key = F.coalesce("first", F.lit(-1)).cast("bigint")
     wanted = spark.sparkContext.broadcast(build_filter(members.select(key.alias("first")), "first", members.count()))
 
@@ -170,11 +173,23 @@ def _confirm(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, words: int,
                 yield pa.RecordBatch.from_arrays([set_digests(shingles, bounds), pa.array(each, pa.binary())], names=["node", "items"])
 
     full = rows.mapInArrow(sets, "node BIGINT, items BINARY").dropDuplicates(["node"])
-    placed = members.join(size, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    pair = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("node", "cluster", "block", pair)
-    placed = placed.select("node", "cluster", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    dealt = placed.join(full, "node").repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
+    # Sizes of similar sets lie in the same band or in neighbouring ones: each set is at home in its own band and a
+    # guest in the one below.
+    band = F.floor(F.log("n_shingles") / math.log(100 / similarity))
+    homes = members.select("node", "cluster", "n_shingles", band.alias("home"))
+    homes = homes.withColumn("band", F.explode(F.array(F.col("home"), F.col("home") - 1)))
+    size = homes.groupBy("cluster", "band").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_ITEMS).alias("blocks"), F.max(F.col("home") == F.col("band")).alias("used"), F.count("*").alias("n")
+    )
+    placed = homes.join(size.where("used and n > 1").drop("used", "n"), ["cluster", "band"])
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    place = ["cluster", "band", "i", "j"]
+    placed = placed.select(
+        "node", "block", (F.col("home") > F.col("band")).alias("guest"), "cluster", "band",
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+    )
+    dealt = placed.join(full, "node").repartition(*place).sortWithinPartitions(*place)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
@@ -182,21 +197,22 @@ def _confirm(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, words: int,
         def links():
             items = [np.frombuffer(x[2], np.uint64) for x in held]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in items])]).astype(np.int64)
-            side = np.array([x[1] for x in held]) if group[1] != group[2] else None
-            found = link_sets(np.concatenate(items), bounds, side, similarity)
+            side = np.array([x[1] for x in held]) if group[2] != group[3] else None
+            guest = np.array([x[3] for x in held])
+            found = link_sets(np.concatenate(items), bounds, side, guest, similarity)
             return [(held[i][0], held[j][0]) for i, j in found]
 
         for batch in batches:
             out = []
-            for node, cluster, block, i, j, items in zip(*[c.to_pylist() for c in batch.columns]):
-                if group != (cluster, i, j):
+            for node, block, guest, items, *at in zip(*[c.to_pylist() for c in batch.columns]):
+                if group != at:
                     out += links() if held else []
-                    group, held = (cluster, i, j), []
-                held.append((node, block, items))
+                    group, held = at, []
+                held.append((node, block, items, guest))
             yield _edges(out)
         yield _edges(links() if held else [])
 
-    return dealt.select("node", "cluster", "block", "i", "j", "items").mapInArrow(compare, "a BIGINT, b BIGINT")
+    return dealt.select("node", "block", "guest", "items", *place).mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
 def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
