@@ -2,9 +2,9 @@
 
 All instants are ``TIMESTAMP`` values (or epoch microseconds). Local
 wall-clock values are ``TIMESTAMP_NTZ``. Every expression here gives the same
-answer whatever ``spark.sql.session.timeZone`` is: conversions go through
-``convert_timezone``, whose implicit source zone is the session zone on both
-sides of the round trip.
+answer whatever ``spark.sql.session.timeZone`` is: instants become UTC wall-clock
+values by counting from the epoch, never through the session zone, which may skip or
+repeat an hour.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ WEEKDAY_NUMBERS = {
 }
 
 
+def _epoch() -> Column:
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,7 +39,9 @@ def instant_from_micros(micros: Column | str) -> Column:
 
 def local_datetime(instant: Column | str, tz: str) -> Column:
     """Wall-clock time of an instant in zone ``tz`` (``TIMESTAMP_NTZ``)."""
-    return F.convert_timezone(None, F.lit(tz), _col(instant))
+    seconds = F.unix_micros(_col(instant)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    utc = _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_date(instant: Column | str, tz: str) -> Column:
@@ -50,9 +56,10 @@ def utc_date(instant: Column | str) -> Column:
 
 def wall_clock_as_utc(wall_clock: Column | str) -> Column:
     """Reads a ``TIMESTAMP_NTZ`` wall-clock value as a UTC instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(wall_clock)).cast(
-        "timestamp"
-    )
+    gap = _col(wall_clock) - _epoch()
+    part = lambda name: F.extract(F.lit(name), gap)
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return F.timestamp_micros(minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint"))
 
 
 def week_start(day: Column | str, weekday: str) -> Column:

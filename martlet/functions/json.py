@@ -6,14 +6,21 @@ instead of failing the job. Field access on the parsed value is then cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_json_or_null(text: Column | str) -> Column:
-    """Parsed ``VARIANT`` of JSON text, NULL when the text is NULL or not valid JSON."""
+    """Parsed ``VARIANT`` of JSON text, NULL when the text is NULL or not exactly one valid JSON value.
+
+    The parser stops after the first value, so the text must also parse as the only item of an array and as the only
+    member of an object: text after the value breaks one of the two. Of repeated keys in an object the last one counts.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(c))
 
 
 def is_container(value: Column) -> Column:

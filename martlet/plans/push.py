@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import push as P
 from martlet.operators import sessions as S
-from martlet.sources import materialize, output_dir, read_table, scan_event_range, write_partitions
+from martlet.sources import (
+    file_names,
+    materialize,
+    output_dir,
+    read_table,
+    replace_days,
+    scan_event_range,
+    touch,
+)
 from martlet.sources.tables import as_date
 
 START = dt.date(2024, 3, 1)
@@ -217,9 +226,10 @@ def push_attribution_incremental(
     Shards from ``as_of - (window_days + 1)`` are read: the extra day gives
     sessions that started before the window their earlier events (local days
     run ahead of the export day, and late uploads land in later shards). The
-    recomputed local days overwrite their partitions of the mart table at
-    ``mart_path``; earlier days are left as they were, so a rerun for the same
-    ``as_of`` leaves the table unchanged. Returns the recomputed rows.
+    recomputed local days replace those of the mart table at ``mart_path``. Days
+    that a run for a later ``as_of`` has written stay as they are, since that run
+    read more of their shards; so runs may come in any order and may be repeated.
+    Returns the recomputed rows.
     """
     as_of = as_date(as_of)
     first_day = as_of - dt.timedelta(days=window_days)
@@ -227,8 +237,13 @@ def push_attribution_incremental(
     counts = push_attribution_counts(
         events, first_day - dt.timedelta(days=1), as_of, tz, gap_minutes, link_prefix
     )
-    rows = P.merge_chained(counts.where(F.col("local_date") >= F.lit(first_day)))
+    rows = materialize(P.merge_chained(counts.where(F.col("local_date") >= F.lit(first_day))))
     path = output_dir(spark, "push_attribution_mart", mart_path)
-    write_partitions(rows, path, "local_date", mode="replace")
-    written = spark.read.parquet(path).where(F.col("local_date") >= F.lit(first_day))
-    return written.select(*P.KEYS, *P.METRIC_COLUMNS)
+    runs = posixpath.join(path, "_runs")
+    later = [name.split("_") for name in file_names(spark, runs)]
+    later = [as_date(first) for first, until in later if as_date(until) > as_of]
+    last_day = min([as_of + dt.timedelta(days=1), *[day - dt.timedelta(days=1) for day in later]])
+    if last_day >= first_day:
+        replace_days(rows, path, "local_date", first_day, last_day)
+    touch(spark, posixpath.join(runs, f"{first_day}_{as_of}"))
+    return rows.select(*P.KEYS, *P.METRIC_COLUMNS)

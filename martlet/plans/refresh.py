@@ -3,10 +3,11 @@
 Each mart is written to its own folder below ``root``:
 
 * ``push_attribution``  the last few local days recomputed and replaced
-  (partitioned by ``local_date``), so late uploads are picked up;
+  (partitioned by ``local_date``), so late uploads are picked up; a new mart
+  is built from the first day on;
 * ``user_attribution``  recomputed and replaced as a whole;
-* ``cohort_funnel``     the weeks inside the funnel's lookback replaced
-  (partitioned by ``week``), older weeks kept;
+* ``cohort_funnel``     the weeks that lie wholly inside the funnel's lookback
+  replaced (partitioned by ``week``), older weeks kept; a new mart gets all weeks;
 * ``rfm_report``        the snapshot of the day before ``as_of`` replaced
   (partitioned by ``execution_date``), earlier snapshots kept;
 * ``sku_sales``         recomputed and replaced as a whole.
@@ -32,15 +33,17 @@ from pyspark.sql import functions as F
 
 from martlet.operators import rfm as R
 from martlet.plans import acquisition, funnel, push, rfm, sales
-from martlet.sources import path_exists, read_table, touch, work_root, write_partitions
+from martlet.sources import path_exists, read_table, replace_days, touch, work_root, write_partitions
 from martlet.sources.tables import as_date
 
 AS_OF = dt.date(2024, 7, 1)
+ALL_DAYS = 36_500
 MARTS = ("push_attribution", "user_attribution", "cohort_funnel", "rfm_report", "sku_sales")
 
 
 def _write_push(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str) -> None:
-    push.push_attribution_incremental(spark, tables_dir, as_of=as_of, mart_path=path)
+    window = {} if path_exists(spark, path) else {"window_days": max(4, (as_of - push.START).days)}
+    push.push_attribution_incremental(spark, tables_dir, as_of=as_of, mart_path=path, **window)
 
 
 def _write_users(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str) -> None:
@@ -48,7 +51,13 @@ def _write_users(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str
 
 
 def _write_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str) -> None:
-    write_partitions(funnel.cohort_funnel_mart(spark, tables_dir, as_of=as_of), path, "week", mode="replace")
+    if not path_exists(spark, path):
+        rows = funnel.cohort_funnel_mart(spark, tables_dir, as_of=as_of, days=ALL_DAYS)
+    else:
+        # The first shard read is the day after as_of - LOOKBACK_DAYS; local days may begin in the shard before.
+        complete = as_of - dt.timedelta(days=funnel.LOOKBACK_DAYS - 2)
+        rows = funnel.cohort_funnel_mart(spark, tables_dir, as_of=as_of).where(F.col("week") >= F.lit(complete))
+    write_partitions(rows, path, "week", mode="replace")
 
 
 def _write_rfm(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str) -> None:
@@ -56,7 +65,7 @@ def _write_rfm(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str)
     users = read_table(spark, tables_dir, "app_users")
     day = as_of - dt.timedelta(days=1)
     rows = R.rfm_daily_snapshot(orders, users, day, rfm.TZ)
-    write_partitions(rows, path, "execution_date", mode="replace")
+    replace_days(rows, path, "execution_date", day, day)
 
 
 def _write_sales(spark: SparkSession, tables_dir: str, as_of: dt.date, path: str) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import rfm as R
-from martlet.sources import output_dir, read_table, write_partitions
+from martlet.sources import output_dir, read_table, read_written, replace_days, write_partitions
+from martlet.sources.tables import as_date
 
 DAY = dt.date(2024, 6, 30)
 START = dt.date(2024, 5, 13)
@@ -24,8 +25,8 @@ def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_users")
 
 
-def _report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*R.SNAPSHOT_COLUMNS)
+def _report(spark: SparkSession, path: str, schema) -> DataFrame:
+    return read_written(spark, path, schema).select(*R.SNAPSHOT_COLUMNS)
 
 
 def rfm_metrics_as_of(spark: SparkSession, tables_dir: str, day=DAY, tz=TZ) -> DataFrame:
@@ -44,27 +45,29 @@ def user_snapshot_days(spark: SparkSession, tables_dir: str, start=START, end=EN
 
 
 def rfm_daily_snapshot(
-    spark: SparkSession, tables_dir: str, day=DAY, tz=TZ, report_path: str | None = None
+    spark: SparkSession, tables_dir: str, day=DAY, tz=TZ, report_path: str | None = None, bands: R.Bands = R.Bands()
 ) -> DataFrame:
     """Scores and segments every buyer on ``day`` and appends them to the report table.
 
     Returns the report table's rows for ``day``.
     """
-    rows = R.rfm_daily_snapshot(_orders(spark, tables_dir), _users(spark, tables_dir), day, tz)
+    rows = R.rfm_daily_snapshot(_orders(spark, tables_dir), _users(spark, tables_dir), day, tz, bands)
     path = output_dir(spark, "rfm_report", report_path)
     write_partitions(rows, path, "execution_date", mode="append")
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
-    return _report(spark, path).where(F.col("execution_date") == F.lit(d))
+    return _report(spark, path, rows.schema).where(F.col("execution_date") == F.lit(d))
 
 
-def rfm_history_rows(spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ) -> DataFrame:
+def rfm_history_rows(
+    spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ, bands: R.Bands = R.Bands()
+) -> DataFrame:
     """Scored snapshots of ``[start, end)`` computed in one pass (not written)."""
-    return R.rfm_history(_orders(spark, tables_dir), _users(spark, tables_dir), start, end, tz)
+    return R.rfm_history(_orders(spark, tables_dir), _users(spark, tables_dir), start, end, tz, bands)
 
 
 def rfm_history_mart(
     spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ,
-    report_path: str | None = None, mode: str = "append",
+    report_path: str | None = None, mode: str = "append", bands: R.Bands = R.Bands(),
 ) -> DataFrame:
     """Writes the daily RFM history of ``[start, end)`` to the report table.
 
@@ -73,10 +76,13 @@ def rfm_history_mart(
     other days alone, so reruns and restarts converge to one copy per day.
     Returns the report table's contents.
     """
-    rows = rfm_history_rows(spark, tables_dir, start, end, tz)
+    rows = rfm_history_rows(spark, tables_dir, start, end, tz, bands)
     path = output_dir(spark, "rfm_report", report_path)
-    write_partitions(rows, path, "execution_date", mode=mode)
-    return _report(spark, path)
+    if mode == "replace":
+        replace_days(rows, path, "execution_date", as_date(start), as_date(end) - dt.timedelta(days=1))
+    else:
+        write_partitions(rows, path, "execution_date", mode=mode)
+    return _report(spark, path, rows.schema)
 
 
 def rfm_history_replace(

@@ -7,7 +7,17 @@ from martlet.sources.tables import (
     scan_event_lookback,
     scan_event_range,
 )
-from martlet.sources.sinks import materialize, output_dir, path_exists, touch, work_root, write_partitions
+from martlet.sources.sinks import (
+    file_names,
+    materialize,
+    output_dir,
+    path_exists,
+    read_written,
+    replace_days,
+    touch,
+    work_root,
+    write_partitions,
+)
 
 __all__ = [
     "APP_EVENTS_SCHEMA",
@@ -15,9 +25,12 @@ __all__ = [
     "read_table",
     "scan_event_lookback",
     "scan_event_range",
+    "file_names",
     "materialize",
     "output_dir",
     "path_exists",
+    "read_written",
+    "replace_days",
     "touch",
     "work_root",
     "write_partitions",

@@ -64,11 +64,12 @@ def load_with_quarantine(
     With ``partition_by`` the table is partitioned by that column; ``mode``
     ``replace`` overwrites only the partitions being loaded, so reloading an
     export converges to one copy. Without it the table folder is replaced.
-    The quarantine folder is replaced by the rejected rows of this load.
+    Rejected rows are stored the same way: a load replaces, or adds to, those of its own partitions and
+    keeps the others.
     """
     good, bad = split_by_reason(rows, reason)
-    if partition_by:
-        write_partitions(good, table_path, partition_by, mode=mode)
-    else:
-        good.write.mode("overwrite" if mode == "replace" else "append").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    for rows, path in ((good, table_path), (bad, quarantine_path)):
+        if partition_by:
+            write_partitions(rows, path, partition_by, mode=mode)
+        else:
+            rows.write.mode("overwrite" if mode == "replace" else "append").parquet(path)

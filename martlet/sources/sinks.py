@@ -7,11 +7,15 @@ callers may pass any other folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -80,6 +84,40 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with its declared schema; no rows if nothing was ever written there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def replace_days(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
+    """Makes ``df`` the content of the days ``first`` to ``last`` of a table partitioned by ``column``.
+
+    A stored day of that range that ``df`` has no rows for is left without rows; days outside the range stay.
+    """
+    spark = df.sparkSession
+    rows = materialize(df.where(F.col(column).between(F.lit(first), F.lit(last))))
+    write_partitions(rows, path, column, mode="replace")
+    present = {r[0] for r in rows.select(column).distinct().collect()}  # at most one row a day
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema if f.name != column]))
+    for name in file_names(spark, path):
+        key, _, value = name.partition("=")
+        if key == column and re.fullmatch(r"\d{4}-\d\d-\d\d", value):
+            day = dt.date.fromisoformat(value)
+            if first <= day <= last and day not in present:
+                empty.write.mode("overwrite").parquet(posixpath.join(path, name))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: str, mode: str = "append") -> None:
     """Writes ``df`` as parquet partitioned by ``partition_by``.
 
