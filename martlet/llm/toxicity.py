@@ -126,7 +126,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     totals = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     pick = lambda label, n: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = pick(0, 2 * sample).unionByName(pick(1, sample)).withColumnRenamed("doc_id", "id")
-    texts = docs.where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
     texts = materialize(texts.select("id", F.col("toxic").cast("int").alias("toxic"), "text"))
     sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
