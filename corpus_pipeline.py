@@ -18,8 +18,9 @@ from martlet.sources import materialize, read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    scored = score_toxicity(docs.withColumn("__all", docs["text"]), train_on_tables(spark, tables_dir, docs), "__all")
-    return scored.where(scored["score"] < TOXIC).select(*docs.columns)
+    own = {name: f"__{name}" for name in ("score", "predicted")}
+    scored = score_toxicity(docs.withColumnsRenamed(own), train_on_tables(spark, tables_dir, docs))
+    return scored.where(scored["score"] < TOXIC).select(*[scored[own.get(c, c)].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,6 +48,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int,
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def number_items(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -87,13 +88,13 @@ def map_texts(
     """
     added = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
-    source = "__text"
-    rows = df.select(*[df[c] for c in kept], df[text_col].alias(source))
+    place = kept.index(text_col) if text_col in kept else len(kept)
+    rows = df.select(*[df[c] for c in kept], *([df[text_col].alias("__text")] if place == len(kept) else []))
     schema = StructType([*df.select(*[df[c] for c in kept]).schema.fields, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_texts(batch.column(len(kept)))
+            texts = as_texts(batch.column(place))
             for start, stop in blocks(texts):
                 new = [x if isinstance(x, pa.Array) else pa.array(x) for x in fn(texts[start:stop])]
                 old = [batch.column(i).slice(start, stop - start) for i in range(len(kept))]
@@ -122,7 +123,7 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 class PieceCache:
     """Token ids of the pieces seen lately, kept by a worker across blocks; holds at most twice ``size`` pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], list], size: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list], size: int = 80_000):
         self.encode, self.size, self.new, self.old = encode, size, {}, {}
 
     def lookup(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:

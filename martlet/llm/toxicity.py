@@ -69,7 +69,7 @@ class ToxicityModel:
         letters = MARKS.sub("", word)
         window = f"{EDGE}{letters}{EDGE}".encode()
         gain = len(self.packers[0].compress(window)) - len(self.packers[1].compress(window)) if letters else 0
-        if len(self.seen) > 500_000:
+        if len(self.seen) > 150_000:
             self.seen.clear()
         self.seen[word] = share = max(0, gain) / max(1, len(letters.encode()))
         return share
