@@ -108,7 +108,8 @@ def piece_cache(definition: str) -> PieceCache:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         _TOKENIZERS[key] = PieceCache(
-            lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
+            size=500_000,
         )
     return _TOKENIZERS[key]
 
