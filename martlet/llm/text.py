@@ -126,8 +126,9 @@ class PieceCache:
     def __init__(self, encode: Callable[[list[str]], list], size: int = 80_000):
         self.encode, self.size, self.new, self.old = encode, size, {}, {}
 
-    def lookup(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, starts)``: the ids of piece i are ``ids[starts[i]:starts[i + 1]]``."""
+        pieces = distinct.to_pylist()
         found = [self.new.get(p) or self.old.get(p) for p in pieces]
         missing = [i for i, x in enumerate(found) if x is None]
         for i, ids in zip(missing, self.encode([pieces[i] for i in missing])):
@@ -139,9 +140,12 @@ class PieceCache:
         return np.frombuffer(b"".join(found), np.uint32), starts
 
 
-def encode_texts(texts: pa.Array, cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, bounds)``: the token ids of text i are ``ids[bounds[i]:bounds[i + 1]]``."""
+def encode_texts(texts: pa.Array, encoder) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, bounds)``: the token ids of text i are ``ids[bounds[i]:bounds[i + 1]]``.
+
+    ``encoder.lookup`` gives the ids of an array of distinct pieces, as that of ``PieceCache`` does.
+    """
     codes, offsets, pieces = split_pieces(texts)
-    ids, starts = cache.lookup(pieces.to_pylist())
+    ids, starts = encoder.lookup(pieces)
     sizes = np.concatenate([[0], np.cumsum(np.diff(starts)[codes])]).astype(np.int64)
     return take_lists(codes, starts, ids), sizes[offsets]

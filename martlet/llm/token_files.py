@@ -14,17 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.text import BLOCK_BYTES, PieceCache, as_texts, blocks, encode_texts, split_pieces
-from martlet.sources import output_dir, read_table
+from martlet.llm.text import BLOCK_BYTES, as_texts, blocks, encode_texts, take_lists
+from martlet.sources import materialize, output_dir, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 STRIDE = 256  # tokens between checkpoints
-BLOCK_TEXT = 250_000  # bytes of text in a block; a longer document has a block of its own
+BLOCK_TOKENS = 60_000  # of a block; a longer document has a block of its own
+ENCODED_BYTES = 5_000_000  # of text encoded at once; more repeats of a piece fall together in a larger block
 BLOCK_FIELDS = (
     "shard INT, first_token BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, checkpoints ARRAY<BIGINT>, bits BINARY"
 )
@@ -95,44 +97,92 @@ class Codebook:
         return out[np.arange(steps) < sizes[:, None]]
 
 
-_TOKENIZERS: dict[int, PieceCache] = {}
+class JoinedEncoder:
+    """Encodes many pieces in one call and finds each piece's ids again by their sizes in bytes.
 
+    Special tokens are ordinary text.
+    """
 
-def piece_cache(definition: str) -> PieceCache:
-    """The worker's encoder for a tokenizer definition, with its cache of pieces; special tokens are ordinary text."""
-    key = hash(definition)
-    if key not in _TOKENIZERS:
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        _TOKENIZERS[key] = PieceCache(
-            lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
-            size=500_000,
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.bytes_of[i] = len(token)  # a byte-level vocabulary writes each byte as one character
+
+    def lookup(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, starts)``: the ids of piece i are ``ids[starts[i]:starts[i + 1]]``."""
+        each = pieces.to_pylist()
+        # Only pieces between a space before and a non-space at the end may stand side by side.
+        inner = np.array([p[:1] == " " and not p[-1].isspace() for p in each], bool)
+        order = np.concatenate([np.flatnonzero(inner), np.flatnonzero(~inner)])
+        joined = "".join([p for p, x in zip(each, inner) if x])
+        found = self.tokenizer.encode_batch_fast(
+            [joined, *[p for p, x in zip(each, inner) if not x]], add_special_tokens=False
         )
-    return _TOKENIZERS[key]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)[order])
+        starts = np.concatenate([[0], np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, side="right")])
+        back = np.argsort(order)
+        sizes = np.diff(starts)[back]
+        return take_lists(back, starts, ids), np.concatenate([[0], np.cumsum(sizes)])
+
+
+_ENCODERS: dict[int, JoinedEncoder] = {}
+
 
+def joined_encoder(definition: str) -> JoinedEncoder:
+    """The worker's encoder for a tokenizer definition, built once."""
+    key = hash(definition)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = JoinedEncoder(definition)
+    return _ENCODERS[key]
+
+
+def tokenize(docs: DataFrame, id_col: str, text_col: str, definition: str, end_id: int) -> tuple[DataFrame, str]:
+    """``(id, tokens)`` of each row and the number format of ``tokens``: 16-bit integers if all ids fit, else 32-bit.
+
+    The rows are saved, so each text is encoded once for the counts and for the files.
+    """
+    from tokenizers import Tokenizer
 
-def count_tokens(docs: DataFrame, text_col: str, definition, end_id: int) -> DataFrame:
-    """Occurrences of each token id in all texts, with one end id for each document."""
+    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values())
+    kind = "<u2" if largest < 1 << 16 else "<u4"
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = as_texts(batch.column(1))
+            for a, b in blocks(texts, ENCODED_BYTES):
+                tokens, bounds = encode_texts(texts[a:b], joined_encoder(shared.value))
+                blob = np.insert(tokens, bounds[1:], end_id).astype(kind).tobytes()
+                ends = (bounds + np.arange(len(bounds))) * np.dtype(kind).itemsize
+                each = pa.array([blob[i:j] for i, j in zip(ends[:-1], ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), each], names=["id", "tokens"])
+
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    return materialize(rows.mapInArrow(encode, "id BIGINT, tokens BINARY")), kind
+
+
+def count_tokens(tokenized: DataFrame, kind: str) -> DataFrame:
+    """Occurrences ``n`` of each token ``id`` in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(end_id + 1, np.int64)
+        total = np.zeros(1, np.int64)
         for batch in batches:
-            texts = as_texts(batch.column(0))
-            for a, b in blocks(texts):
-                codes, _, pieces = split_pieces(texts[a:b])
-                ids, starts = piece_cache(definition.value).lookup(pieces.to_pylist())
-                seen = np.repeat(np.bincount(codes, minlength=len(pieces)), np.diff(starts))
-                new = np.bincount(ids, weights=seen, minlength=len(total)).astype(np.int64)
+            for a, b in blocks(batch.column(0)):
+                tokens = np.frombuffer(b"".join(batch.column(0)[a:b].to_pylist()), kind)
+                new = np.bincount(tokens, minlength=len(total))
                 new[: len(total)] += total
                 total = new
-            total[end_id] += len(texts)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([ids, total[ids]], names=["id", "n"])
 
-    return docs.select(text_col).mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n"))
+    return tokenized.select("tokens").mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(
@@ -145,39 +195,40 @@ def write_token_files(
 ) -> None:
     """Writes the token ids of all texts to the new folder ``path``, each document closed by ``end_id``.
 
-    Documents stand in ascending id order, those without an id first and ties by text. NULL counts as empty text.
-    Code lengths come from the counts over all documents; only those counts, one row for each
+    Documents stand in ascending id order, those without an id first and ties by a hash of their tokens. NULL counts as
+    empty text. Code lengths come from the counts over all documents; only those counts, one row for each
     token of the vocabulary, reach the driver.
     """
     spark = docs.sparkSession
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)) as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    counts = count_tokens(docs, text_col, definition, end_id).orderBy("id").toPandas()
+        tokenized, kind = tokenize(docs, id_col, text_col, file.read(), end_id)
+    counts = count_tokens(tokenized, kind).orderBy("id").toPandas()
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = code_lengths(n, max(16, len(ids).bit_length() + 2))
     codebook = spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id BIGINT, bits BIGINT")
     codebook.coalesce(1).write.parquet(posixpath.join(path, "codebook"))
     book = spark.sparkContext.broadcast(Codebook(ids, lengths))
+    width = np.dtype(kind).itemsize
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
         schema = pa.schema([
             ("shard", pa.int32()), ("first_token", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
             ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.list_(pa.int64())), ("bits", pa.binary()),
         ])
         for batch in batches:
-            texts, names = as_texts(batch.column(1)), batch.column(0)
-            for a, b in blocks(texts, BLOCK_TEXT):
-                tokens, bounds = encode_texts(texts[a:b], piece_cache(definition.value))
-                tokens = np.insert(tokens, bounds[1:], end_id)
+            names, column = batch.column(0), batch.column(1)
+            for a, b in blocks(column, BLOCK_TOKENS * width):
+                each = column[a:b].to_pylist()
+                tokens = np.frombuffer(b"".join(each), kind)
                 bits, checkpoints = book.value.encode(tokens)
-                row = [shard, first, names[a:b].to_pylist(), np.diff(bounds) + 1, checkpoints, bits]
+                row = [shard, first, names[a:b].to_pylist(), [len(x) // width for x in each], checkpoints, bits]
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema=schema)
                 first += len(tokens)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
-    ordered.mapInArrow(encode, BLOCK_FIELDS).write.parquet(posixpath.join(path, "blocks"))
+    order = ["id", F.xxhash64("tokens")]
+    ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.mapInArrow(pack, BLOCK_FIELDS).write.parquet(posixpath.join(path, "blocks"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -219,7 +270,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file part
     offsets = totals.groupBy("shard").agg(F.sum("n").alias("n"))
     offsets = offsets.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return found.join(offsets, "shard").select(
+    return found.join(F.broadcast(offsets), "shard").select(
         "doc_id", (F.col("first_token") + F.col("before")).alias("start"), "n_tokens", "token_ids"
     )
 
