@@ -9,7 +9,7 @@ the highest symbol determined by that window alone is its anchor. Equal windows
 therefore have equal anchors wherever they stand.
 
 Spark finds the anchors that occur in more than one document. Only windows with
-such an anchor are compared, by a 128-bit fingerprint of all their words.
+such an anchor are compared, by the anchor and a 64-bit fingerprint of all their words.
 """
 
 from __future__ import annotations
@@ -160,21 +160,22 @@ def repeated_words(docs: DataFrame, id_col: str, text_col: str, window: int = WI
             texts, ids, keys = as_texts(batch.column(2)), batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for a, b in blocks(texts):
                 names, border, starts, row, first = _windows(texts[a:b], window)
-                hit = possibly_in(table.value, window_anchors(names, border, starts, window))
+                found = window_anchors(names, border, starts, window)
+                hit = possibly_in(table.value, found)
                 starts, row = starts[hit], row[hit]
-                prints = [_signed(window_prints(names, starts, window, seed)) for seed in (1, 2)]
+                prints = [_signed(found[hit]), _signed(window_prints(names, starts, window, 1))]
                 place = (starts - first[row]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*prints, ids[a:b][row], keys[a:b][row], place], names=["p1", "p2", "id", "text_key", "start"]
+                    [*prints, ids[a:b][row], keys[a:b][row], place], names=["anchor", "words", "id", "text_key", "start"]
                 )
 
     windows = materialize(
-        rows.mapInArrow(candidates, "p1 BIGINT, p2 BIGINT, id BIGINT, text_key BIGINT, start INT")
+        rows.mapInArrow(candidates, "anchor BIGINT, words BIGINT, id BIGINT, text_key BIGINT, start INT")
     )
-    firsts = windows.groupBy("p1", "p2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = windows.groupBy("anchor", "words").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = firsts.where("first < last").drop("last")
     return (
-        windows.join(firsts, ["p1", "p2"])
+        windows.join(firsts, ["anchor", "words"])
         .where("id > first")
         .groupBy("id", "text_key")
         .agg(F.collect_set("start").alias("starts"))
