@@ -47,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = posixpath.join(work_root(spark), "martlet", "saved", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
     return spark.read.schema(df.schema).parquet(path)
