@@ -8,8 +8,10 @@ tracks the stretch of words that fully determines it; inside a window of words,
 the highest symbol determined by that window alone is its anchor. Equal windows
 therefore have equal anchors wherever they stand.
 
-Spark finds the anchors that occur in more than one document. Only windows with
-such an anchor are compared, by the anchor and a 64-bit fingerprint of all their words.
+Spark finds the anchors that occur in more than one document. Neighbouring windows
+with the same anchor form a stretch. Stretches that are equal as a whole are settled by one row each; only where an
+anchor stands in different stretches are the single windows of the first document of each stretch compared,
+by the anchor and a 64-bit fingerprint of all their words.
 """
 
 from __future__ import annotations
@@ -126,7 +128,8 @@ def _signed(x: np.ndarray) -> np.ndarray:
 def repeated_words(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Windows of each document that also start in one with a smaller id.
 
-    Returns ``id, text_key, starts``: the first words of those windows, for each (id, hash of the text).
+    Returns ``id, text_key, spans``: for each (id, hash of the text), the first word ``start`` of the first of ``n``
+    such windows in a row.
     A document without an id counts as the last one.
     """
     rows = docs.select(
@@ -155,31 +158,66 @@ def repeated_words(docs: DataFrame, id_col: str, text_col: str, window: int = WI
     )
     table = docs.sparkSession.sparkContext.broadcast(build_filter(shared, "anchor", shared.count()))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids, keys = as_texts(batch.column(2)), batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for a, b in blocks(texts):
                 names, border, starts, row, first = _windows(texts[a:b], window)
                 found = window_anchors(names, border, starts, window)
                 hit = possibly_in(table.value, found)
-                starts, row = starts[hit], row[hit]
-                prints = [_signed(found[hit]), _signed(window_prints(names, starts, window, 1))]
-                place = (starts - first[row]).astype(np.int32)
+                if not hit.any():
+                    continue
+                starts, row, found = starts[hit], row[hit], found[hit]
+                prints = window_prints(names, starts, window, 1)
+                new = np.ones(len(found), bool)
+                new[1:] = (found[1:] != found[:-1]) | (starts[1:] != starts[:-1] + 1)
+                at = np.flatnonzero(new)
+                n = np.diff(np.append(at, len(found)))
+                nth = (np.arange(len(found)) - np.repeat(at, n)).astype(np.uint64)
+                whole = np.add.reduceat(mix(prints + nth * np.uint64(0x9E3779B97F4A7C15)), at)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(found)), pa.int32()), pa.array(_signed(prints)))
+                row, place = row[at], (starts[at] - first[row[at]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*prints, ids[a:b][row], keys[a:b][row], place], names=["anchor", "words", "id", "text_key", "start"]
+                    [_signed(found[at]), _signed(whole), ids[a:b][row], keys[a:b][row], place, n.astype(np.int32), lists],
+                    names=["anchor", "whole", "id", "text_key", "start", "n", "prints"],
                 )
 
-    windows = materialize(
-        rows.mapInArrow(candidates, "anchor BIGINT, words BIGINT, id BIGINT, text_key BIGINT, start INT")
-    )
-    firsts = windows.groupBy("anchor", "words").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = firsts.where("first < last").drop("last")
-    return (
-        windows.join(firsts, ["anchor", "words"])
-        .where("id > first")
-        .groupBy("id", "text_key")
-        .agg(F.collect_set("start").alias("starts"))
+    fields = "anchor BIGINT, whole BIGINT, id BIGINT, text_key BIGINT, start INT, n INT, prints ARRAY<BIGINT>"
+    found = materialize(rows.mapInArrow(stretches, fields))
+    firsts = materialize(found.groupBy("anchor", "whole").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    spans = ["id", "text_key", "start", "n"]
+    later = found.drop("prints").join(firsts.where("first < last").drop("last"), ["anchor", "whole"]).where("id > first")
+    single = _later_windows(found, firsts)
+    both = later.select(*spans).unionByName(single.select(*spans))
+    return both.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+
+
+def _later_windows(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Windows that also start in a smaller document, among the first documents of stretches that share an anchor."""
+    several = firsts.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
+    several = several.select("anchor")
+    chosen = materialize(
+        firsts.join(several, "anchor", "left_semi").select(F.xxhash64("anchor", "whole", "first").alias("key"))
     )
+    table = found.sparkSession.sparkContext.broadcast(build_filter(chosen, "key", chosen.count()))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(possibly_in(table.value, batch.column(0).to_numpy().view(np.uint64))))
+            n = batch.column(4).value_lengths().to_numpy().astype(np.int64)
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            anchor, ids, keys = (np.repeat(batch.column(i).to_numpy(), n) for i in (1, 2, 3))
+            start = np.repeat(batch.column(5).to_numpy(), n) + nth
+            yield pa.RecordBatch.from_arrays(
+                [anchor, batch.column(4).flatten(), ids, keys, start.astype(np.int32)],
+                names=["anchor", "words", "id", "text_key", "start"],
+            )
+
+    each = found.select(F.xxhash64("anchor", "whole", "id").alias("key"), "anchor", "id", "text_key", "prints", "start")
+    each = each.mapInArrow(windows, "anchor BIGINT, words BIGINT, id BIGINT, text_key BIGINT, start INT")
+    least = each.groupBy("anchor", "words").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    least = least.where("first < last").drop("last")
+    return each.join(least, ["anchor", "words"]).where("id > first").withColumn("n", F.lit(1))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -195,10 +233,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = docs.withColumns({
         "__id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)), "__key": F.xxhash64(text_col)
     })
-    found = found.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("starts").alias("__starts"))
+    found = found.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__found"))
     joined = keyed.join(found, ["__id", "__key"], "left").drop("__id", "__key")
-    spans = F.struct(F.col(text_col).alias("text"), F.col("__starts").alias("starts"))
-    return _drop_windows(joined.withColumn("__spans", spans).drop("__starts"), window)
+    spans = F.struct(F.col(text_col).alias("text"), F.col("__found").alias("found"))
+    return _drop_windows(joined.withColumn("__spans", spans).drop("__found"), window)
 
 
 def _drop_windows(rows: DataFrame, window: int) -> DataFrame:
@@ -210,17 +248,17 @@ def _drop_windows(rows: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column(len(kept))
-            texts, lists = as_texts(spans.field("text")), spans.field("starts")
+            texts, lists = as_texts(spans.field("text")), spans.field("found")
             for a, b in blocks(texts):
                 left, n_words, n_removed = [], [], []
-                for text, starts in zip(texts[a:b], lists[a:b]):
+                for text, found in zip(texts[a:b], lists[a:b]):
                     words = text.as_py().encode().split()
                     gone = 0
-                    if starts.is_valid and len(words):
+                    if found.is_valid and len(words):
                         edge = np.zeros(len(words) + 1, np.int64)
-                        at = starts.values.to_numpy()
-                        edge[at] += 1
-                        edge[at + window] -= 1
+                        at, n = (found.values.field(i).to_numpy() for i in range(2))
+                        np.add.at(edge, at, 1)
+                        np.add.at(edge, at + n + window - 1, -1)
                         stays = np.cumsum(edge)[:-1] == 0
                         gone = len(words) - int(stays.sum())
                         words = [w for w, s in zip(words, stays) if s]
