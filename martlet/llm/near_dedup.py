@@ -118,6 +118,11 @@ def near_groups(
     without words, NULL included, have an empty set and are linked with nothing. Rows without an id never
     name a component that has one. Other columns of ``docs`` are not read.
     """
+    return _keyed_groups(docs, id_col, text_col, words, similarity).drop("__key")
+
+
+def _keyed_groups(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: int) -> DataFrame:
+    """``near_groups`` with ``__key``, the xxhash64 of each row's text."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +135,12 @@ def near_groups(
                 ends = np.concatenate([[0], np.cumsum(full * CHUNKS * CHUNK)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), set_digests(shingles, bounds), np.diff(bounds), lists],
-                    names=["id", "node", "n_shingles", "keys"],
+                    [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), set_digests(shingles, bounds), np.diff(bounds), lists],
+                    names=["id", "text_key", "node", "n_shingles", "keys"],
                 )
 
-    described = materialize(rows.mapInArrow(describe, "id BIGINT, node BIGINT, n_shingles BIGINT, keys ARRAY<BIGINT>"))
+    fields = "id BIGINT, text_key BIGINT, node BIGINT, n_shingles BIGINT, keys ARRAY<BIGINT>"
+    described = materialize(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(describe, fields))
     nodes = described.where("n_shingles > 0").groupBy("node", "n_shingles")
     nodes = materialize(nodes.agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")))
     keys = nodes.select("node", F.explode("keys").alias("key"))
@@ -147,10 +153,11 @@ def near_groups(
     roots = roots.select("node", F.coalesce("root", "node").alias("root"), "first")
     least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
     named = roots.join(least, "root").select("node", "component_id")
-    out = described.select("id", "node", "n_shingles").join(named, "node", "left")
+    out = described.select("id", "text_key", "node", "n_shingles").join(named, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
+        F.col("text_key").alias("__key"),
     )
 
 
@@ -229,8 +236,10 @@ def near_copy_groups(spark, tables_dir: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one that names it.
 
-    Rows without an id are kept unless their group has one with an id.
+    Rows without an id are kept unless their group has one with an id. Rows that repeat an id, or have none, are told apart
+    by their texts.
     """
-    groups = near_groups(docs, id_col, text_col, words)
-    gone = materialize(groups.where("not kept").select(F.col(id_col).alias("__id")).distinct())
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("__id")), "left_anti")
+    groups = _keyed_groups(docs, id_col, text_col, words, SIMILARITY)
+    gone = materialize(groups.where("not kept").select(F.col(id_col).alias("__id"), "__key").distinct())
+    same = F.col(id_col).cast("bigint").eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__key"))
+    return docs.join(gone, same, "left_anti")

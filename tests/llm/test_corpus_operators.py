@@ -109,6 +109,15 @@ def test_near_copies_form_the_components_of_all_similar_pairs(docs, nothing):
     assert near_dedup.drop_near_copies(docs, words=5).columns == docs.columns
 
 
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    base = prose(200)
+    near = base + " changed"
+    rows = [(1, base), (None, near), (None, prose(90)), (None, prose(80)), (3, near), (3, prose(70)), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    found = near_dedup.drop_near_copies(docs).collect()
+    assert Counter(map(tuple, found)) == Counter(r for r in rows if r[1] != near)
+
+
 def odd_texts():
     parts = ["a", "B", " ", "  ", "\n", "\t", "'s", "7", "é", " ", "　", "!", "\0", "\x1c", "漢字", "\x85", "🙂", " x"]
     return ["".join(RNG.choice(parts) for _ in range(RNG.randint(0, 60))) for _ in range(3000)]
