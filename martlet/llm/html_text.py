@@ -1,14 +1,18 @@
 """Main text of web pages by composite text density.
 
 Each page becomes a tree of elements. An element's density is its characters per
-tag, raised or lowered by how much of its text and how many of its tags are links. The element whose children
+tag, raised or lowered by how much of its text and how many of its tags are links. The container whose children
 have the largest sum of densities is the core of the article. The smallest density on the way from there up to
-the body is the threshold: the result grows to the highest element on that way that holds it and is no wider than the article.
+the body is the threshold. Blocks of links below it are left out of the core, and large blocks
+beside the core that reach it belong to the article too. If the core is no narrower than the page, its short blocks before and after the dense ones are
+taken for menus and notices. Class words and forms are hints: they only count against blocks that are
+less dense than the core and do not hold most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 from math import e, log
 
@@ -22,7 +26,7 @@ from martlet.sources import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 SKIPPED = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe svg canvas "
+    "head script style noscript template nav header footer aside button select textarea iframe svg canvas "
     "object video audio dialog menu".split()
 )
 BLOCKS = frozenset(
@@ -32,7 +36,12 @@ BLOCKS = frozenset(
 # An opening tag that ends an open element of the same group.
 ENDS = {**dict.fromkeys(["li"], {"li"}), "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Blocks that hold running text themselves; all others may hold a whole article.
+TEXT_BLOCKS = HEADINGS | frozenset("p li dd dt pre caption figcaption legend summary address blockquote".split())
+# Elements that hold running text or a stretch of it; no article has one of them as its container.
+TEXTUAL = TEXT_BLOCKS | frozenset("a abbr b big cite code em font i label mark q s small span strong sub sup time u".split())
+PART = 0.1  # share of the core's characters that a block beside it needs to be a part of the article
 # Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|"
@@ -43,10 +52,10 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "sum", "density")
+    __slots__ = ("tag", "parent", "parts", "skipped", "hinted", "chars", "tags", "link_chars", "link_tags", "sum", "density")
 
-    def __init__(self, tag: str, parent: "Element | None", skipped: bool = False):
-        self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: "Element | None", skipped: bool = False, hinted: bool = False):
+        self.tag, self.parent, self.parts, self.skipped, self.hinted = tag, parent, [], skipped, hinted
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.sum = self.density = 0.0
 
@@ -73,8 +82,8 @@ class PageTree(HTMLParser):
             self.open = self.open.parent
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        skipped = self.open.skipped or hidden or tag in SKIPPED or bool(marks and ASIDE.search(marks))
-        element = Element(tag, self.open, skipped)
+        skipped = self.open.skipped or hidden or tag in SKIPPED or tag == "form" or bool(marks and ASIDE.search(marks))
+        element = Element(tag, self.open, skipped, tag == "form" or bool(marks and ASIDE.search(marks)))
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -122,17 +131,67 @@ def measure(elements: list[Element]) -> None:
                 x.parent.sum += x.density
 
 
-def article_root(elements: list[Element]) -> Element:
-    """The subtree that holds the main text."""
-    core = max(elements, key=lambda x: x.sum)
-    if not core.sum:
-        return elements[0]
+def plain_chars(x: Element) -> int:
+    return x.chars - x.link_chars
+
+
+def article_parts(elements: list[Element]) -> list[Element]:
+    """The elements that hold the main text, in page order; what does not belong to it inside them becomes ``skipped``."""
+    page = elements[0]
+    doubtful = set()  # elements marked as something else than the article, with all they hold
+    named = any(x.tag in ("article", "main") and not x.skipped and x.chars for x in elements)
+    for x in elements:
+        # One bare line of text beside an <article> is not the article, even if it is the longer of the two.
+        x.hinted = x.hinted and (2 * plain_chars(x) <= plain_chars(page) or named and not x.tags)
+        if x.hinted or x.parent in doubtful:
+            doubtful.add(x)
+    for x in doubtful:
+        if x.parent and x.parent not in doubtful:
+            x.parent.sum -= x.density
+    core = max((x for x in elements if x not in doubtful and x.tag not in TEXTUAL), key=lambda x: x.sum)
+    if core.sum <= 0:
+        core = page
     way = [core]
     while way[-1].parent:
         way.append(way[-1].parent)
     threshold = min(x.density for x in way)
-    named = [x for x in way if x.tag in ARTICLES]
-    return (named or [x for x in way if x.density >= threshold])[-1]
+
+    def dense(x: Element) -> bool:
+        return x.density >= threshold and 2 * x.link_chars <= x.chars and x not in doubtful
+
+    def inner(x: Element) -> list[Element]:
+        return [c for c in x.parts if c.__class__ is Element and c.chars and not c.skipped]
+
+    # A page with one dense block that can hold an article: that block is the core.
+    while len(full := [c for c in inner(core) if dense(c)]) == 1 and full[0].tag in BLOCKS - TEXT_BLOCKS:
+        if any(t.__class__ is str and t.strip() for t in core.parts):
+            break
+        way.insert(0, core := full[0])
+    parts, above = {core}, set(way)
+    for x in way[1:]:
+        parts.update(c for c in inner(x) if c not in above and dense(c) and plain_chars(c) >= PART * core.chars)
+    if core.chars == page.chars and full:
+        _trim(core, dense)
+    for x in elements:
+        if x.parent and x.parent.skipped:
+            x.skipped = True
+        elif x.tag in BLOCKS and x not in parts and x not in above:
+            links = 2 * x.link_chars > x.chars and x.density < threshold
+            x.skipped |= links or x.hinted and x.density < core.density
+        elif x.hinted and x not in parts and x not in above:
+            x.skipped |= x.density < core.density
+    return [x for x in elements if x in parts]
+
+
+def _trim(core: Element, dense: Callable[[Element], bool]) -> None:
+    """Skips the blocks of ``core`` before the first and after the last dense one; headings right before it stay."""
+    at = [i for i, c in enumerate(core.parts) if c.__class__ is str and c.strip() or c.__class__ is Element and dense(c)]
+    first, last = at[0], at[-1]
+    while first and (core.parts[first - 1].__class__ is str or core.parts[first - 1].tag in HEADINGS):
+        first -= 1
+    for c in core.parts[:first] + core.parts[last + 1 :]:
+        if c.__class__ is Element and c.tag in BLOCKS:
+            c.skipped = True
 
 
 def block_texts(root: Element) -> list[str]:
@@ -154,7 +213,7 @@ def block_texts(root: Element) -> list[str]:
                 close()
         elif part.__class__ is str:
             run.append(part)
-        elif part.tag in ("br", "hr", "td", "th"):
+        elif part.tag in ("br", "hr", "td", "th") and not part.skipped:
             run.append(" ")
             stack.append(iter(part.parts))
             ends.append(False)
@@ -172,7 +231,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     measure(page.elements)
-    return "\n".join(block_texts(article_root(page.elements)))
+    return "\n".join(t for part in article_parts(page.elements) for t in block_texts(part))
 
 
 def extract_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:

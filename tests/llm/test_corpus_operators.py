@@ -189,6 +189,23 @@ def test_article_text_leaves_out_everything_around_it(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+MENU = "<ul>" + "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(8)) + "</ul>"
+STORY = ["The title", prose(60), "Short one.", prose(80), prose(70)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{menu}<div>We use cookies.</div><div>{story}</div><p>Buy shoes now!</p>",
+        "{menu}<div>We use cookies.</div>{story}<p>Buy shoes now!</p>",
+        "<div>{menu}<p>We use cookies.</p><div><div>{story}{menu}</div></div></div><div>Buy shoes now!</div>",
+    ],
+)
+def test_density_alone_finds_the_article(page):
+    story = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><p>{}</p>".format(*STORY)
+    assert html_text.main_text(page.format(menu=MENU, story=story)).split("\n") == STORY
+
+
 def test_longest_fitting_url_rule_decides(spark):
     urls = {
         "http://www.Example.ORG/es/1?x": ("example.org/es/", "block"), "https://example.org/en/12": ("example.org/en/1", "block"),
