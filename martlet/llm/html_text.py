@@ -82,7 +82,7 @@ class PageTree(HTMLParser):
             self.open = self.open.parent
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        skipped = self.open.skipped or hidden or tag in SKIPPED or tag == "form" or bool(marks and ASIDE.search(marks))
+        skipped = self.open.skipped or hidden or tag in SKIPPED
         element = Element(tag, self.open, skipped, tag == "form" or bool(marks and ASIDE.search(marks)))
         self.open.parts.append(element)
         self.elements.append(element)

@@ -206,6 +206,16 @@ def test_density_alone_finds_the_article(page):
     assert html_text.main_text(page.format(menu=MENU, story=story)).split("\n") == STORY
 
 
+def test_class_words_and_forms_do_not_remove_the_article():
+    story = "".join(f"<p>{x}</p>" for x in STORY)
+    for start, end in (
+        ("<div class='has-sidebar'>", "</div>"), ("<div class='post category-social'>", "</div>"),
+        ("<article class='post comments-open'>", "</article>"), ("<form>", "</form>"),
+    ):
+        page = f"{start}{MENU}<div>{story}</div><div class=sidebar>See also</div>{end}"
+        assert html_text.main_text(page).split("\n") == STORY
+
+
 def test_longest_fitting_url_rule_decides(spark):
     urls = {
         "http://www.Example.ORG/es/1?x": ("example.org/es/", "block"), "https://example.org/en/12": ("example.org/en/1", "block"),
