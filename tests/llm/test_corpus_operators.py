@@ -176,6 +176,22 @@ def test_reparameterised_items_are_found_only_with_consistent_slots(spark):
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == len(rows)
 
 
+def leaks(spark, items, docs):
+    """``{(doc, item)}`` found among lists of texts."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id INT, text STRING")
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id INT, text STRING")
+    return {(r.id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+
+
+def test_items_with_names_at_sentence_starts_are_found(spark):
+    item = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?"
+    pupil = "{0} reads {1} pages a day. {0} started on a Monday. When will the book of {2} pages be finished?"
+    docs = [item.format("Anna", 8, 9), item.format("Tom", 3, 4), item.format("Anna", 8, 9).replace("Anna have", "Carl have")]
+    docs += [pupil.format("Eve", 7, 210), "Tom has a dog. How many dogs does Anna have now?"]
+    found = leaks(spark, [item.format("Tom", 3, 4), pupil.format("Bob", 20, 300)], docs)
+    assert found == {(0, 0), (1, 0), (3, 1)}
+
+
 PAGE = """<html><head><title>t</title><style>p{}</style><script>var a="</p>";</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie notice">We use cookies</div><article><h1>Title &amp; more</h1><p>First  block<br>goes on<p>Second <b>one</b>
 <form><input>Name</form><ul><li>item<li>next</ul><div class="comments">I like it</div></article><aside>See also</aside><footer>&copy;</footer>"""
