@@ -90,12 +90,18 @@ def template_windows(texts: pa.Array, window: int = WINDOW, short: list[int] | N
     exact = inside(kinds[NAMED] != PLAIN) > MOST_SLOTS
     named = (inside(opener) > 0) & ~exact
     found = []
-    for form, at in ((TEMPLATE, starts[~heavy]), (NAMED, starts[named])):
+    for form, at in ((TEMPLATE, starts[~heavy]), (NAMED, starts[named]), (EXACT, starts[exact])):
         if form and not len(at):
             continue
         names = own if form == EXACT else np.where(kinds[form] == PLAIN, own, kinds[form].astype(np.uint64))
         found.append((window_prints(names, at, window, 5 + form // EXACT), at, form))
-    counts = np.bincount(row[~heavy], minlength=len(texts))
+    for size in range(1, window) if short is None else short:
+        if short is None:
+            at = begin[sizes == size]
+        else:
+            at = np.flatnonzero(first[: max(0, len(codes) - size + 1)] & first[size:])
+            at = at[rows[at] == rows[at + size - 1]]
+        found.append((window_prints(own, at, size, 6 + size), at, EXACT + size))
     prints, starts = np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
     forms = np.repeat([x[2] for x in found], [len(x[1]) for x in found])
 
@@ -103,7 +109,7 @@ def template_windows(texts: pa.Array, window: int = WINDOW, short: list[int] | N
         at = range(starts[i], starts[i] + (window if forms[i] <= EXACT else forms[i] - EXACT))
         return [each[codes[k]][0] for k in at if forms[i] >= EXACT or kinds[forms[i]][k] != PLAIN]
 
-    return prints.view(np.int64), rows[starts], starts - begin[rows[starts]], counts, forms, slots
+    return prints.view(np.int64), rows[starts], starts - begin[rows[starts]], np.maximum(counts, sizes > 0), forms, slots
 
 
 def _windows(rows: DataFrame, known, window: int, short: list[int] | None = None) -> DataFrame:

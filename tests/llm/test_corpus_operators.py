@@ -192,6 +192,13 @@ def test_items_with_names_at_sentence_starts_are_found(spark):
     assert found == {(0, 0), (1, 0), (3, 1)}
 
 
+def test_items_of_numbers_names_or_few_words_are_found_word_for_word(spark):
+    items = ["12 + 35 + 7 + 81 + 46 = 181", "Paris London Rome Madrid Vienna Oslo Bern", "Who wrote Hamlet?", "The sum of these is 5 6 7 8 9 10 11 12"]
+    docs = ["so: " + items[0], "12 + 35 + 7 + 80 + 46 = 180", "trains to " + items[1] + " run daily", "Good. " + items[2] + " I forgot."]
+    docs += ["the man who wrote Hamlet and more", "The sum of these is a secret", "See " + items[3]]
+    assert leaks(spark, items, docs) == {(0, 0), (2, 1), (3, 2), (6, 3)}
+
+
 PAGE = """<html><head><title>t</title><style>p{}</style><script>var a="</p>";</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie notice">We use cookies</div><article><h1>Title &amp; more</h1><p>First  block<br>goes on<p>Second <b>one</b>
 <form><input>Name</form><ul><li>item<li>next</ul><div class="comments">I like it</div></article><aside>See also</aside><footer>&copy;</footer>"""
