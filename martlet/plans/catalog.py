@@ -12,6 +12,7 @@ from martlet.streaming import cohorts, orders, sessions
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_app_events": loading.load_app_events,
     "load_shop_orders": loading.load_shop_orders,
+    "marts_first_build": refresh.marts_first_build,
     "daily_marts_refresh": refresh.daily_marts_refresh,
     "scan_event_range": push.scan_event_range_query,
     "extract_event_params": push.extract_event_params,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from martlet.sources import APP_EVENTS_SCHEMA, SHOP_ORDERS_SCHEMA, output_dir, r
 from martlet.sources.loaders import (
     REQUIRED_EVENT_FIELDS,
     invalid_json_array_reason,
+    load_days_with_quarantine,
     load_with_quarantine,
     missing_fields_reason,
 )
@@ -29,17 +31,20 @@ def load_app_events(
     ``user_pseudo_id`` go to ``<out_dir>/quarantine`` with the missing
     fields named. All other rows are written unchanged, repeats kept, to
     ``<out_dir>/table`` under their own ``event_date`` (late uploads keep
-    their export day). Returns the loaded table.
+    their export day). A later load into the same ``out_dir`` replaces the days
+    that it brings, in both places, and keeps the others; rejected rows
+    without a day are replaced only by a load from the same folder. Returns the loaded table.
     """
     raw = read_table(spark, tables_dir, "app_events", APP_EVENTS_SCHEMA)
     root = output_dir(spark, "app_events_load", out_dir)
     table = posixpath.join(root, "table")
-    load_with_quarantine(
+    load_days_with_quarantine(
         raw,
         missing_fields_reason(REQUIRED_EVENT_FIELDS),
         table,
         posixpath.join(root, "quarantine"),
-        partition_by="event_date",
+        day="event_date",
+        load=hashlib.sha1(str(tables_dir).rstrip("/").encode()).hexdigest()[:12],
         mode=mode,
     )
     return spark.read.schema(APP_EVENTS_SCHEMA).parquet(table).select(*APP_EVENT_COLUMNS)

@@ -3,6 +3,7 @@
 from martlet.sources.tables import (
     APP_EVENTS_SCHEMA,
     SHOP_ORDERS_SCHEMA,
+    TableSet,
     read_table,
     scan_event_lookback,
     scan_event_range,
@@ -14,6 +15,7 @@ from martlet.sources.sinks import (
     path_exists,
     read_written,
     replace_days,
+    replace_parts,
     touch,
     work_root,
     write_partitions,
@@ -22,6 +24,7 @@ from martlet.sources.sinks import (
 __all__ = [
     "APP_EVENTS_SCHEMA",
     "SHOP_ORDERS_SCHEMA",
+    "TableSet",
     "read_table",
     "scan_event_lookback",
     "scan_event_range",
@@ -31,6 +34,7 @@ __all__ = [
     "path_exists",
     "read_written",
     "replace_days",
+    "replace_parts",
     "touch",
     "work_root",
     "write_partitions",

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.json import parse_json_or_null
-from martlet.sources.sinks import write_partitions
+from martlet.sources.sinks import replace_parts, write_partitions
 
 REASON = "quarantine_reason"
+PART = "part"
 
 # Columns without which an app event row cannot be used.
 REQUIRED_EVENT_FIELDS = ("event_date", "event_timestamp", "event_name", "user_pseudo_id")
@@ -51,25 +52,34 @@ def split_by_reason(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFra
     return tagged.where(F.col(REASON).isNull()).select(*columns), tagged.where(F.col(REASON).isNotNull())
 
 
-def load_with_quarantine(
-    rows: DataFrame,
-    reason: Column,
-    table_path: str,
-    quarantine_path: str,
-    partition_by: str | None = None,
-    mode: str = "replace",
+def load_with_quarantine(rows: DataFrame, reason: Column, table_path: str, quarantine_path: str, mode: str = "replace") -> None:
+    """Writes usable rows to the folder ``table_path`` and rejected rows to ``quarantine_path``.
+
+    ``mode`` ``replace`` makes the rows the content of both folders; ``append`` adds them.
+    """
+    good, bad = split_by_reason(rows, reason)
+    for part, path in ((good, table_path), (bad, quarantine_path)):
+        part.write.mode("overwrite" if mode == "replace" else "append").parquet(path)
+
+
+def load_days_with_quarantine(
+    rows: DataFrame, reason: Column, table_path: str, quarantine_path: str, day: str, load: str, mode: str = "replace"
 ) -> None:
-    """Writes usable rows to ``table_path`` and rejected rows to ``quarantine_path``.
+    """Loads the days that ``rows`` bring into a table partitioned by ``day`` and into its quarantine.
+
+    In ``replace`` mode both places hold afterwards, for each day that is brought, exactly what these rows say: a mended day loses its old
+    rejected rows, and a day without a usable row left loses its old usable ones. Other days stay. Rejected rows without a day
+    belong to their ``load``: the same load replaces them, other loads keep them. ``append`` adds the rows to both.
 
-    With ``partition_by`` the table is partitioned by that column; ``mode``
-    ``replace`` overwrites only the partitions being loaded, so reloading an
-    export converges to one copy. Without it the table folder is replaced.
-    Rejected rows are stored the same way: a load replaces, or adds to, those of its own partitions and
-    keeps the others.
+    The quarantine is partitioned by ``part``, the day or ``load-<load>``, and keeps the column ``day``.
     """
     good, bad = split_by_reason(rows, reason)
-    for rows, path in ((good, table_path), (bad, quarantine_path)):
-        if partition_by:
-            write_partitions(rows, path, partition_by, mode=mode)
-        else:
-            rows.write.mode("overwrite" if mode == "replace" else "append").parquet(path)
+    undated = f"load-{load}"
+    bad = bad.withColumn(PART, F.coalesce(F.col(day).cast("string"), F.lit(undated)))
+    if mode == "append":
+        write_partitions(good, table_path, day, mode=mode)
+        write_partitions(bad, quarantine_path, PART, mode=mode)
+        return
+    brought = {str(r[0]) for r in rows.select(day).distinct().collect() if r[0] is not None}  # one row a day
+    replace_parts(good, table_path, day, brought.__contains__)
+    replace_parts(bad, quarantine_path, PART, (brought | {undated}).__contains__)

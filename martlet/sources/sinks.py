@@ -12,6 +12,7 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,22 +101,32 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replace_days(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
-    """Makes ``df`` the content of the days ``first`` to ``last`` of a table partitioned by ``column``.
+def replace_parts(df: DataFrame, path: str, column: str, covered: Callable[[str], bool]) -> None:
+    """Makes ``df`` the content of some partitions of a table partitioned by ``column``; the others stay.
 
-    A stored day of that range that ``df`` has no rows for is left without rows; days outside the range stay.
+    ``covered`` tells from the text of a partition's value whether it is one of them. A stored partition that is covered and has no
+    rows in ``df`` is left without rows.
     """
     spark = df.sparkSession
-    rows = materialize(df.where(F.col(column).between(F.lit(first), F.lit(last))))
-    write_partitions(rows, path, column, mode="replace")
-    present = {r[0] for r in rows.select(column).distinct().collect()}  # at most one row a day
-    empty = spark.createDataFrame([], StructType([f for f in rows.schema if f.name != column]))
+    write_partitions(df, path, column, mode="replace")
+    present = {str(r[0]) for r in df.select(column).distinct().collect()}  # at most one row a partition
+    empty = spark.createDataFrame([], StructType([f for f in df.schema if f.name != column]))
     for name in file_names(spark, path):
         key, _, value = name.partition("=")
-        if key == column and re.fullmatch(r"\d{4}-\d\d-\d\d", value):
-            day = dt.date.fromisoformat(value)
-            if first <= day <= last and day not in present:
-                empty.write.mode("overwrite").parquet(posixpath.join(path, name))
+        if key == column and value not in present and covered(value):
+            empty.write.mode("overwrite").parquet(posixpath.join(path, name))
+
+
+def replace_days(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
+    """Makes ``df`` the content of the days ``first`` to ``last`` of a table partitioned by ``column``.
+
+    A stored day of that range that ``df`` has no rows for is left without rows; days outside the range stay.
+    """
+
+    def covered(value: str) -> bool:
+        return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", value)) and first <= dt.date.fromisoformat(value) <= last
+
+    replace_parts(materialize(df.where(F.col(column).between(F.lit(first), F.lit(last)))), path, column, covered)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: str, mode: str = "append") -> None:

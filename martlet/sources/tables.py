@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,30 @@ APP_EVENT_COLUMNS = [
 ]
 
 
-def table_path(tables_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class TableSet:
+    """A folder of tables in which some tables come from elsewhere.
+
+    Jobs take it in place of a folder. ``moved`` maps a table's name to ``(path, declared schema)``, for example of its loaded
+    form, so the jobs read the rows that passed the loader instead of the raw ones.
+    """
+
+    folder: str
+    moved: dict[str, tuple[str, str]] = field(default_factory=dict)
+
+
+def table_path(tables_dir: str | TableSet, name: str) -> str:
+    if isinstance(tables_dir, TableSet):
+        if name in tables_dir.moved:
+            return tables_dir.moved[name][0]
+        tables_dir = tables_dir.folder
     return posixpath.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | TableSet, name: str, schema: str | None = None) -> DataFrame:
     """Reads table ``name`` from ``tables_dir``, optionally with a declared schema."""
+    if isinstance(tables_dir, TableSet) and name in tables_dir.moved:
+        schema = schema or tables_dir.moved[name][1]
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -30,9 +30,9 @@ def test_replaying_older_push_days_leaves_the_mart_as_it_was(spark, tables_dir,
 
 def test_refreshing_successive_days_never_lowers_a_stored_week(spark, tables_dir, scratch_dir):
     path = os.path.join(scratch_dir, "funnel")
-    refresh._write_funnel(spark, tables_dir, dt.date(2024, 6, 20), path)
+    refresh._write_funnel(spark, tables_dir, dt.date(2024, 6, 20), path, None)
     first = {r.week: r.add_to_cart or 0 for r in spark.read.parquet(path).collect()}
-    refresh._write_funnel(spark, tables_dir, dt.date(2024, 7, 1), path)
+    refresh._write_funnel(spark, tables_dir, dt.date(2024, 7, 1), path, dt.date(2024, 6, 20))
     after = {r.week: r.add_to_cart or 0 for r in spark.read.parquet(path).collect()}
     assert first and all(after[week] >= count for week, count in first.items())
 
