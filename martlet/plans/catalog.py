@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import acquisition, funnel, loading, push, refresh, rfm, sales
+from martlet.plans import acquisition, customers, funnel, loading, push, refresh, rfm, sales
 from martlet.streaming import cohorts, orders, sessions
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -79,6 +79,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeat_purchase_share": sales.repeat_purchase_share,
     "sku_weekly_repeat_rate": sales.sku_weekly_repeat_rate,
     "order_local_calendar": sales.order_local_calendar,
+    "push_conversion_to_purchase": customers.push_conversion_to_purchase,
+    "push_response_by_segment": customers.push_response_by_segment,
+    "acquisition_app_funnel": customers.acquisition_app_funnel,
+    "linked_accounts": customers.linked_accounts,
+    "purchase_tracking_audit": customers.purchase_tracking_audit,
+    "buyer_retention_cohorts": customers.buyer_retention_cohorts,
+    "product_affinity": customers.product_affinity,
+    "repurchase_scores": customers.repurchase_scores,
     "sessionize_events_stream": sessions.sessionize_events_stream,
     "push_attribution_stream": sessions.push_attribution_stream,
     "cohort_funnel_stream": cohorts.cohort_funnel_stream,
