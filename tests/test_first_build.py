@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import funnel, loading, push, refresh, rfm
-from martlet.sources import APP_EVENTS_SCHEMA, read_table, write_partitions
+from martlet.sources import APP_EVENTS_SCHEMA, TableSet, read_table, write_partitions
 from tests.builders import event, micros
+from tests.compare import spark_rows
 
 DAYS = {"push_attribution": "local_date", "cohort_funnel": "week", "rfm_report": "execution_date"}
 
@@ -50,6 +51,24 @@ def test_a_reload_replaces_exactly_the_days_it_brings(spark, scratch_dir):
         assert loaded(spark, out) == {day(1): (2, 0), day(2): (2, 0), day(3): (0, 1), None: (0, 2)}
 
 
+def test_the_push_mart_follows_reloaded_days_also_after_a_stop(spark, small, scratch_dir, monkeypatch):
+    """The second export lacks half of the events of two days; the first run that loads it stops before it updates the mart."""
+    events = read_table(spark, small, "app_events", APP_EVENTS_SCHEMA)
+    some = events.where("event_date IN ('2024-05-06', '2024-05-07') AND event_timestamp % 2 = 0")
+    for name, rows in (("first", events), ("second", some)):
+        rows.write.parquet(f"{scratch_dir}/{name}/app_events.parquet")
+    out, mart = f"{scratch_dir}/out", f"{scratch_dir}/mart"
+    loading.reload_event_days(spark, f"{scratch_dir}/first", out, mart)
+    with monkeypatch.context() as patch:
+        patch.setattr(push, "push_attribution_counts", None)
+        with pytest.raises(TypeError):
+            loading.reload_event_days(spark, f"{scratch_dir}/second", out, mart)
+    loading.reload_event_days(spark, f"{scratch_dir}/second", out, mart)
+    tables = TableSet(small, {"app_events": (f"{out}/table", APP_EVENTS_SCHEMA)})
+    full = push.push_attribution_keyed(spark, tables)
+    assert spark_rows(spark.read.parquet(mart).select(*full.columns)) == spark_rows(full)
+
+
 def test_marts_without_a_marker_get_their_full_history(spark, small, scratch_dir):
     """A stopped write has left one old day in each folder and no marker."""
     old = dt.date(2024, 6, 28)
