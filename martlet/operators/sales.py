@@ -241,6 +241,13 @@ def lines_with_categories(enriched: DataFrame, bridge: DataFrame, dimension: Dat
     ).drop("_b_product", "category_id")
 
 
+def with_sku(lines: DataFrame, products: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
+    """Lines with their local ``date`` and ``sku``, which is all that :func:`first_sku_week` needs."""
+    prod = products.select(F.col("_id").alias("_prod_id"), "sku")
+    dated = lines.withColumn("date", local_date("created_at", tz))
+    return dated.join(prod, F.col("product_id") == F.col("_prod_id"), "left").drop("_prod_id")
+
+
 def first_sku_week(enriched: DataFrame) -> DataFrame:
     """Earliest Sunday week per (user, SKU); NULL SKUs form one group per user."""
     return enriched.groupBy("user_id", "sku").agg(
@@ -248,14 +255,15 @@ def first_sku_week(enriched: DataFrame) -> DataFrame:
     )
 
 
-def sku_sales_mart(categorised: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
+def sku_sales_mart(categorised: DataFrame, first_weeks: DataFrame, tz: str = "Asia/Dubai") -> DataFrame:
     """The sales fact table: calendar, order sequence, SKU week, category, margin and flags.
 
+    ``first_weeks`` comes from :func:`first_sku_week`.
     ``prev_week`` is the date plus seven days, as the dashboard defines it.
     ``sale_flg`` and ``promo_flg`` are 1 for any non-NULL value, even ``false``
     or empty text.
     """
-    firsts = first_sku_week(categorised).select(
+    firsts = first_weeks.select(
         F.col("user_id").alias("_f_user"), F.col("sku").alias("_f_sku"), "first_sku_week"
     )
     joined = categorised.join(
@@ -341,15 +349,30 @@ def sku_weekly_sales(lines: DataFrame, products: DataFrame, tz: str = "Asia/Duba
     )
 
 
-def category_weekly_sales(mart: DataFrame) -> DataFrame:
-    """Lines, units, revenue and margin per week, category and sub-category of the mart."""
-    revenue = F.col("total_pseudo_price_per_unit").cast(MONEY)
-    margin = revenue - F.col("total_cost_price_per_unit").cast(MONEY)
-    return mart.groupBy("week", "category", "sub_category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum(revenue).cast("double").alias("revenue"),
-        F.sum(margin).cast("double").alias("margin"),
+def category_weekly_sales(
+    lines: DataFrame, delivered: DataFrame, bridge: DataFrame, dimension: DataFrame, tz: str = "Asia/Dubai"
+) -> DataFrame:
+    """Lines, units, revenue and margin per week, category and sub-category, as the rows of the sales mart add up.
+
+    There a line counts once for each delivered copy of its order number and for each subcategory of its product. Here the copies
+    are a factor, and lines are summed per week and product before the categories join.
+    """
+    copies = delivered.groupBy(F.col("order_num").alias("_num")).agg(F.count("*").alias("_copies"))
+    counted = lines.join(copies, F.col("order_num") == F.col("_num"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    times = F.col("_copies").cast("decimal(10,0)")
+    total = lambda price: (F.col(price) * F.col("quantity").cast("double")).cast(MONEY)
+    money = lambda amount: F.sum((amount * times).cast(MONEY))
+    per_product = counted.groupBy(week_start(local_date("created_at", tz), "sunday").alias("week"), "product_id").agg(
+        F.sum("_copies").alias("lines"),
+        F.sum(F.col("quantity") * F.col("_copies")).alias("units"),
+        money(total("price_per_unit")).alias("revenue"),
+        money(total("price_per_unit") - total("cost_price")).alias("margin"),
+    )
+    return lines_with_categories(per_product, bridge, dimension).groupBy("week", "category", "sub_category").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("margin").cast("double").alias("margin"),
     )
 
 

@@ -113,6 +113,9 @@ def session_instants(
     # (device, bucket, instant).
     instants = (
         with_bucket(traffic.select(USER, TS), TS, bucket_minutes * MICROS_PER_MINUTE)
+        # Joins filter NULL keys on their own, but only in one of the two branches that read the instants; with the
+        # filter in both, they share one scan and one shuffle.
+        .where(F.col(USER).isNotNull() & F.col(BUCKET).isNotNull())
         .repartition(USER, BUCKET)
         .groupBy(USER, BUCKET, TS)
         .agg(F.count(F.lit(1)).alias("n_rows"))

@@ -77,23 +77,21 @@ def lines_with_categories(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFr
 
 def first_sku_week(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
     """First Sunday week in which each user bought each SKU."""
-    return L.first_sku_week(enrich_order_lines(spark, tables_dir, tz))
+    return L.first_sku_week(L.with_sku(order_lines(spark, tables_dir), read_table(spark, tables_dir, "products"), tz))
 
 
 def sku_sales_mart(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
     """The sales fact table of delivered order lines.
 
-    The table and each user's first SKU week are both computed from the
-    categorised lines; their common input, the parsed order lines, is saved
-    once (inside :func:`previous_product_purchase`), so the order JSON is
-    parsed a single time while the cheaper joins above it run per branch.
+    The parsed order lines are saved once. The table joins them with everything it shows; each user's first
+    SKU week needs only the lines and their products.
     """
-    categorised = L.lines_with_categories(
-        enrich_order_lines(spark, tables_dir, tz),
-        product_subcategories(spark, tables_dir),
-        category_dimension(spark, tables_dir),
+    lines, products = materialize(order_lines(spark, tables_dir)), read_table(spark, tables_dir, "products")
+    enriched = L.enrich_order_lines(
+        L.previous_product_purchase(lines, tz), delivered_order_sequence(spark, tables_dir), read_table(spark, tables_dir, "locations"), products
     )
-    return L.sku_sales_mart(categorised, tz)
+    categorised = L.lines_with_categories(enriched, product_subcategories(spark, tables_dir), category_dimension(spark, tables_dir))
+    return L.sku_sales_mart(categorised, L.first_sku_week(L.with_sku(lines, products, tz)), tz)
 
 
 def sku_weekly_sales(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
@@ -103,7 +101,13 @@ def sku_weekly_sales(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
 
 def category_weekly_sales(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:
     """Weekly lines, units, revenue and margin per category and sub-category."""
-    return L.category_weekly_sales(sku_sales_mart(spark, tables_dir, tz))
+    return L.category_weekly_sales(
+        order_lines(spark, tables_dir),
+        delivered_orders(spark, tables_dir),
+        product_subcategories(spark, tables_dir),
+        category_dimension(spark, tables_dir),
+        tz,
+    )
 
 
 def sku_weekly_repeat_rate(spark: SparkSession, tables_dir: str, tz=TZ) -> DataFrame:

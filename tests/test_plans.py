@@ -39,6 +39,15 @@ def test_event_range_reaches_the_parquet_reader(spark, tables_dir):
         assert "user_first_touch_timestamp" not in scan.split("ReadSchema")[-1]
 
 
+def test_session_starts_and_sales_read_their_rows_once(spark, tables_dir):
+    starts, sales = (JOBS[name](spark, tables_dir) for name in ("flag_session_starts", "category_weekly_sales"))
+    assert starts.count() > 0 and sales.count() > 0
+    for df, table, most in ((starts, "app_events", 1), (sales, "shop_orders", 2)):  # the orders once for lines, once for copies
+        df.collect()
+        final = executed_plan(df).split("== Initial Plan ==")[0]
+        assert len(scans(final, table)) == most
+
+
 def test_funnel_lookback_reaches_the_parquet_reader(spark, tables_dir):
     plan = executed_plan(JOBS["first_week_cohort_events"](spark, tables_dir))
     for scan in scans(plan, "app_events"):
