@@ -6,10 +6,9 @@ actions. Each action is credited to **every** open that happened strictly
 earlier in the same session, so hits count (action, open) pairs and equal
 instants never pair.
 
-:func:`count_users_and_hits` counts those pairs without building them: per
-session and campaign tag it adds up earlier opens with a running sum, so the
-work grows with actions times the distinct tags of a session, not with
-actions times opens.
+:func:`count_users_and_hits` counts those pairs without building them: a
+running sum gives each open the number of later actions of each type in its
+session, so the work grows with opens plus actions, not with their product.
 """
 
 from __future__ import annotations
@@ -129,59 +128,33 @@ def push_action_pairs(actions: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def credited_actions(actions: DataFrame, opens: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Each distinct action instant with, per campaign tag of its session, the earlier opens.
+def credited_opens(actions: DataFrame, opens: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Each open with the actions of its session that came strictly later, per action type and platform.
 
-    Columns: ``action, local_date, platform, user_pseudo_id, push_service,
-    utm_source, utm_medium, utm_campaign, actions, earlier_opens``, one row
-    per action row and tag, where ``actions`` is 1 and ``earlier_opens`` the
-    number of open rows with that tag strictly before the action (> 0).
-    Hits of the pair table are the sum of ``actions * earlier_opens``.
+    Columns: ``action, local_date, platform, user_pseudo_id, push_service, utm_source, utm_medium, utm_campaign, hits``
+    with ``hits`` > 0. The sum of ``hits`` is the number of rows of the pair table. An open meets one row for each action type and
+    platform of its session, so the work grows with opens plus actions, however many campaigns a session has.
     """
+    group = ["session_id", "platform", "action"]
+    done = actions.select(*group, "local_date", "user_pseudo_id", "event_timestamp")
+    totals = done.groupBy(*group, "local_date", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("_all"), F.max("event_timestamp").alias("_last")
+    )
     tag = F.struct(*[F.col(t) for t in TAGS]).alias("_tag")
-    # Raw rows (one open or action each) go straight into the running sum:
-    # counting identical rows first would cost two more shuffles and change
-    # no sum.
-    open_rows = opens.select("session_id", tag, "event_timestamp", F.lit(1).cast("long").alias("_opens"))
-    first_open = open_rows.groupBy("session_id", "_tag").agg(F.min("event_timestamp").alias("_first_open"))
-    candidates = actions.select(
-        "action", "session_id", "local_date", "platform", "user_pseudo_id", "event_timestamp"
-    ).join(first_open, "session_id").where(F.col("event_timestamp") > F.col("_first_open"))
-    timeline = candidates.select(
-        "session_id",
-        "_tag",
-        "event_timestamp",
-        F.lit(0).cast("long").alias("_opens"),
-        "action",
-        "local_date",
-        "platform",
-        "user_pseudo_id",
-        F.lit(1).cast("long").alias("actions"),
-    ).unionByName(
-        open_rows.select(
-            "session_id",
-            "_tag",
-            "event_timestamp",
-            "_opens",
-            F.lit(None).cast("string").alias("action"),
-            F.lit(None).cast("date").alias("local_date"),
-            F.lit(None).cast("string").alias("platform"),
-            F.lit(None).cast("string").alias("user_pseudo_id"),
-            F.lit(None).cast("long").alias("actions"),
-        )
+    # Opens after the last action of a type cannot earn it anything.
+    waiting = opens.select("session_id", tag, "event_timestamp").join(totals, "session_id").where("event_timestamp < _last")
+    timeline = waiting.withColumn("_n", F.lit(0).cast("long")).unionByName(
+        done.select(*group, "event_timestamp", F.lit(1).cast("long").alias("_n")), allowMissingColumns=True
     )
     timeline = with_bucket(timeline, "event_timestamp", bucket_minutes * MICROS_PER_MINUTE)
-    summed = sum_up_to(
-        timeline, ["session_id", "_tag"], "event_timestamp", "_opens", "earlier_opens", inclusive=False
-    )
-    return summed.where(F.col("action").isNotNull() & (F.col("earlier_opens") > 0)).select(
+    summed = sum_up_to(timeline, group, "event_timestamp", "_n", "_before", inclusive=True)
+    return summed.where(F.col("_tag").isNotNull() & (F.col("_all") > F.col("_before"))).select(
         "action",
         "local_date",
         "platform",
         "user_pseudo_id",
         *[F.col("_tag")[t].alias(t) for t in TAGS],
-        "actions",
-        "earlier_opens",
+        (F.col("_all") - F.col("_before")).alias("hits"),
     )
 
 
@@ -193,10 +166,10 @@ def count_users_and_hits(
     Exact: devices are deduplicated per group before counting, so one hot
     device costs one row per group after the map-side partial aggregation.
     """
-    credited = credited_actions(actions, opens, bucket_minutes)
+    credited = credited_opens(actions, opens, bucket_minutes)
     group = ["action", *KEYS]
     per_device = credited.groupBy(*group, "user_pseudo_id").agg(
-        F.sum(F.col("actions") * F.col("earlier_opens")).alias("hits")
+        F.sum("hits").alias("hits")
     )
     return per_device.groupBy(*group).agg(
         F.count(F.lit(1)).alias("users"), F.sum("hits").cast("long").alias("hits")
@@ -212,13 +185,13 @@ def count_users_and_hits_approx(
     devices and has a relative standard error of about ``2**(-lg_entries/2)``
     beyond; it skips the per-device shuffle of the exact count.
     """
-    credited = credited_actions(actions, opens, bucket_minutes)
+    credited = credited_opens(actions, opens, bucket_minutes)
     group = ["action", *KEYS]
     return credited.groupBy(*group).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("user_pseudo_id", lg_entries))
         .cast("double")
         .alias("users"),
-        F.sum(F.col("actions") * F.col("earlier_opens")).cast("long").alias("hits"),
+        F.sum("hits").cast("long").alias("hits"),
     ).select("action", "platform", "push_service", "local_date", "utm_source", "utm_medium", "utm_campaign", "users", "hits")
 
 
@@ -292,7 +265,7 @@ __all__ = [
     "select_push_opens",
     "classify_actions",
     "push_action_pairs",
-    "credited_actions",
+    "credited_opens",
     "count_users_and_hits",
     "count_users_and_hits_approx",
     "merge_chained",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martlet.operators import push as P
 from martlet.operators import sessions as S
 from tests.builders import event, events_df, micros, params
+from tests.compare import spark_rows
 
 MIN = 60_000_000
 
@@ -189,3 +190,19 @@ def test_session_length_bands_cut_at_whole_minutes(spark):
     platforms = df.groupBy("user_pseudo_id", "event_timestamp", "platform").agg(F.count(F.lit(1)).alias("n"))
     got = {r.length_band: (r.sessions, r.events) for r in S.session_length_distribution(instants, "Asia/Almaty", platforms).collect()}
     assert got == {"30-59m": (1, 4), "60m+": (1, 3), "0m": (1, 1)}
+
+
+def test_counts_equal_the_listed_pairs_when_every_open_has_its_own_campaign(spark):
+    rng = random.Random(4)
+    start, names = micros(2024, 5, 1, 8, 0, 0), ("phone_show", "view_ad", "new_advert_success")
+    events = []
+    for n in range(120):
+        ts, user = start + rng.randrange(90) * 60_000_000, f"d{n % 3}"
+        opened = n % 2 and event(ts, "deeplink", user=user, plist=params(after_push="1", utm_campaign=f"c{n}"))
+        events.append(opened or event(ts, rng.choice(names), user=user, platform=rng.choice(("IOS", "ANDROID"))))
+    sessions = S.sessionize_events(events_df(spark, events), "Asia/Almaty")
+    actions, opens = P.classify_actions(sessions), P.select_push_opens(sessions)
+    keys = ["action", *P.KEYS]
+    listed = P.push_action_pairs(actions, opens).groupBy(*keys).agg(F.count_distinct("user_pseudo_id").alias("users"), F.count("*").alias("hits"))
+    counted = P.count_users_and_hits(actions, opens, bucket_minutes=10)
+    assert spark_rows(counted.select(*keys, "users", "hits")) == spark_rows(listed) and listed.count() > 100
