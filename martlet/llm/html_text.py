@@ -4,7 +4,7 @@ Each page becomes a tree of elements. An element's density is its characters per
 tag, raised or lowered by how much of its text and how many of its tags are links. The container whose children
 have the largest sum of densities is the core of the article. The smallest density on the way from there up to
 the body is the threshold. Blocks of links below it are left out of the core, and large blocks
-beside the core that reach it belong to the article too. If the core is no narrower than the page, its short blocks before and after the dense ones are
+beside the core that reach it belong to the article too. If the core is no narrower than the page and not named as the article, its short blocks before and after the dense ones are
 taken for menus and notices. Class words and forms are hints: they only count against blocks that are
 less dense than the core and do not hold most of the page's text.
 """
@@ -12,6 +12,7 @@ less dense than the core and do not hold most of the page's text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html.parser import HTMLParser
 from math import e, log
@@ -48,7 +49,10 @@ ASIDE = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|widget)(?:$|[\s_-])"
 )
+# Class words and ids of a block of reader comments. Words of the page's layout, like comments-open, are not among them.
+COMMENTS = frozenset("comment comments comment-list commentlist comments-area comment-section disqus_thread respond replies".split())
 SPACE = re.compile(r"\s+")
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Element:
@@ -67,27 +71,39 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
         self.elements = [self.root]
+        self.unclosed = Counter()  # open elements by tag, so a stray end tag costs no walk through all of them
+        self.comments = []
+
+    def leave(self, last: Element) -> None:
+        """Closes all open elements up to ``last``."""
+        while self.open is not last.parent:
+            self.unclosed[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
         at = self.open
         ended = ENDS.get(tag) or ({"p"} if tag in BLOCKS else ())
+        ended = [t for t in ended if self.unclosed[t]]
         while ended and at.parent and at.tag not in ("div", "article", "section", "ul", "ol", "table", "dl"):
             if at.tag in ended:
-                self.open = at.parent
+                self.leave(at)
                 break
             at = at.parent
         if self.open.tag == "head" and tag in BLOCKS:
-            self.open = self.open.parent
+            self.leave(self.open)
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         skipped = self.open.skipped or hidden or tag in SKIPPED
         element = Element(tag, self.open, skipped, tag == "form" or bool(marks and ASIDE.search(marks)))
         self.open.parts.append(element)
         self.elements.append(element)
+        if not COMMENTS.isdisjoint(marks.split()):
+            self.comments.append(element)
         if tag not in VOID:
             self.open = element
+            self.unclosed[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -95,16 +111,31 @@ class PageTree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if not self.unclosed[tag]:
+            return
         at = self.open
-        while at.parent and at.tag != tag:
+        while at.tag != tag:
             at = at.parent
-        if at.parent:
-            self.open = at.parent
+        self.leave(at)
 
     def handle_data(self, data):
         self.open.parts.append(data)
 
 
+def skip_comments(page: PageTree) -> None:
+    """Marks blocks of reader comments as skipped, however long they are, unless they hold the page's title or <main>."""
+    holding = set()
+    for x in page.elements:
+        if x.tag in ("h1", "main"):
+            while x and x not in holding:
+                holding.add(x)
+                x = x.parent
+    for x in page.comments:
+        x.skipped = x.skipped or x not in holding
+    for x in page.elements:  # parents stand before their children
+        x.skipped = x.skipped or bool(x.parent and x.parent.skipped)
+
+
 def measure(elements: list[Element]) -> None:
     """Characters, tags and composite densities of all elements; children stand after their parents."""
     for x in reversed(elements):
@@ -170,7 +201,7 @@ def article_parts(elements: list[Element]) -> list[Element]:
     parts, above = {core}, set(way)
     for x in way[1:]:
         parts.update(c for c in inner(x) if c not in above and dense(c) and plain_chars(c) >= PART * core.chars)
-    if core.chars == page.chars and full:
+    if core.chars == page.chars and full and core.tag not in ("article", "main"):
         _trim(core, dense)
     for x in elements:
         if x.parent and x.parent.skipped:
@@ -226,10 +257,16 @@ def block_texts(root: Element) -> list[str]:
 
 
 def main_text(html: str) -> str:
-    """Article text of a page: its blocks, one a line; empty if there is none."""
+    """Article text of a page: its blocks, one a line; empty if there is none.
+
+    A tag that the page ends in is left out. The time grows with the length of the page, also if its tags are broken.
+    """
+    unfinished = UNFINISHED_TAG.search(html, html.rfind(">") + 1)
     page = PageTree()
-    page.feed(html)
+    page.feed(html[: unfinished.start()] if unfinished else html)
     page.close()
+    if page.comments:
+        skip_comments(page)
     measure(page.elements)
     return "\n".join(t for part in article_parts(page.elements) for t in block_texts(part))
 

@@ -8,6 +8,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -239,6 +240,22 @@ def test_class_words_and_forms_do_not_remove_the_article():
         assert html_text.main_text(page).split("\n") == STORY
 
 
+def test_reader_comments_go_however_long_they_are():
+    story, remark = "".join(f"<p>{x}</p>" for x in STORY), "".join(f"<p>{prose(90)}</p>" for _ in range(9))
+    for block in (f"<div class='comments'>{remark}</div>", f"<ol class='comment-list'><li class=comment><article>{remark}</article></ol>"):
+        for page in (f"<article>{story}{block}</article>", f"<article>{story}</article>{block}"):
+            assert html_text.main_text(page).split("\n") == STORY
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    story = f"<article><h1>{STORY[1]}</h1></article>"
+    start = time.process_time()
+    for page in (story + "<a " * 200_000, story + "<b>" * 100_000 + "</i>" * 100_000, story + "<" * 200_000, "<b>" * 50_000 + "<p>x</i>" * 50_000):
+        html_text.main_text(page)
+    assert html_text.main_text(story + "<a " * 10) == STORY[1]
+    assert time.process_time() - start < 20
+
+
 def test_longest_fitting_url_rule_decides(spark):
     urls = {
         "http://www.Example.ORG/es/1?x": ("example.org/es/", "block"), "https://example.org/en/12": ("example.org/en/1", "block"),
