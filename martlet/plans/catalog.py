@@ -63,6 +63,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rfm_segment_daily_counts": rfm.rfm_segment_daily_counts,
     "rfm_segment_transitions": rfm.rfm_segment_transitions,
     "rfm_segment_value": rfm.rfm_segment_value,
+    "rfm_band_impact": rfm.rfm_band_impact,
     "delivered_orders": sales.delivered_orders,
     "order_lines": sales.order_lines,
     "previous_product_purchase": sales.previous_product_purchase,

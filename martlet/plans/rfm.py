@@ -102,6 +102,13 @@ def rfm_segment_value(spark: SparkSession, tables_dir: str, start=START, end=END
     return R.rfm_segment_value(_orders(spark, tables_dir), _users(spark, tables_dir), start, end, tz)
 
 
+def rfm_band_impact(
+    spark: SparkSession, tables_dir: str, day=DAY, tz=TZ, proposed: R.Bands = R.Bands(days=(45, 14), orders=(3, 8), spend=(100, 250))
+) -> DataFrame:
+    """How buyers and spend would move between segments under the ``proposed`` limits, before they are adopted."""
+    return R.rfm_band_impact(_orders(spark, tables_dir), _users(spark, tables_dir), day, proposed, tz)
+
+
 def rfm_segment_transitions(spark: SparkSession, tables_dir: str, start=START, end=END, tz=TZ) -> DataFrame:
     """Day-over-day segment changes of buyers within the range."""
     return R.rfm_segment_transitions(rfm_history_rows(spark, tables_dir, start, end, tz), start)

@@ -250,3 +250,16 @@ def test_segments_follow_recency_frequency_and_spend(spark):
     assert {r.type for r in value} == set(cases)
     seventh = next(r.asDict() for r in value if r.type == "7 group")
     assert Decimal("125.00") in seventh.values() and 5 in seventh.values()
+
+
+def test_other_limits_move_buyers_between_segments(spark):
+    day = dt.date(2024, 6, 30)
+    spent = {"a": (1, ["130.40"]), "b": (10, ["40.00", "20.00"]), "c": (60, [None])}  # days since the last order, totals
+    stored = [order(f"{u}{k}", u, when(6, 30, 6) - dt.timedelta(days=ago + k), total=t) for u, (ago, totals) in spent.items() for k, t in enumerate(totals)]
+    users = spark.createDataFrame([(u, when(1, 1), None, None, None, None) for u in "abcd"], USERS)
+    impact = lambda bands: rows(R.rfm_band_impact(orders_df(spark, stored), users, day, bands))
+    # b has ordered twice within three weeks: one order more would be needed under the new limits.
+    assert impact(R.Bands(days=(45, 14), orders=(3, 8), spend=(100, 250))) == [
+        ("2 group", "2 group", 1, Decimal("130.40")), ("4 group", "2 group", 1, Decimal("60.00")), ("error", "error", 1, None),
+    ]
+    assert all(current == proposed for current, proposed, *_ in impact(R.Bands()))
