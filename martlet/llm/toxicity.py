@@ -1,17 +1,19 @@
 """Toxicity scores by compression distance.
 
-Two Zstandard dictionaries are built from labelled texts: one of the words that mark toxic texts, one of
-common ordinary words. The windows compared are single words between edge marks that both dictionaries have too, so
-only a word that stands whole in the toxic dictionary is matched in one piece. The bytes this saves over
-the ordinary dictionary, for each byte of the word, are its distance. A text counts as its most distant word, and labelled texts calibrate how
-likely a text with that distance is toxic.
+Two Zstandard dictionaries are built from labelled texts: one of the words that recur in toxic texts, one of those
+that recur in ordinary texts. Each word of a text is a window, compressed with both. The two lengths together are
+evidence: labelled texts show how much more often such a pair of lengths occurs in toxic texts. The evidence of all
+windows of a text adds up, and labelled texts calibrate how likely a text with that sum is toxic.
+
+Evidence and calibration are learned from texts that were not used for the dictionaries they are measured with.
 """
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -19,75 +21,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.language_id import held_out
-from martlet.llm.text import map_texts, split_words
+from martlet.llm.text import map_texts, number_items
 from martlet.sources import materialize, read_table
 
-SAMPLE = 2000  # toxic texts that are learned from; ordinary ones are twice as many
-SUPPORT = 5  # texts, and different words before it, that a toxic word needs
-RATIO = 12  # times as common in toxic texts
+SAMPLE = 2000  # toxic texts that are learned from
+ORDINARY = 4  # ordinary texts for each toxic one
+PARTS = 4  # each part of the sample is measured with dictionaries of the others
+TOXIC_SUPPORT, ORDINARY_SUPPORT = 3, 2  # texts, and different words before it, that a word of a dictionary needs
 TOXIC = 0.7
-MARKS = re.compile(r"^[\W\d_]+|[\W\d_]+$")
-COMMON = 20  # words of the ordinary dictionary
-EDGE = "\x01\x02\x03\x04\x05\x06"
+LETTERS = r"[^\p{L}\p{M}]+"  # what separates words
+EDGE = "\x01\x02\x03\x04\x05\x06"  # stands around each word, so that whole words match best
 TAIL = b" ---------------- "  # the last bytes of a dictionary are not searched
+LEAST, SPAN = 15, 20  # compressed lengths are told apart from 15 to 34 bytes
+CLEAR = 1.5  # evidence (natural logarithm of the odds) below this is left out as noise
+SHORT = 20  # words added to the length of each text, so that one word of a short text does not decide alone
 
 
-class ToxicityModel:
-    """Both dictionaries and the calibration from distances to probabilities."""
+class Dictionaries:
+    """A dictionary of toxic and one of ordinary words, with the lengths that windows have under both."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
-        self.toxic, self.ordinary = [
-            EDGE.join(["", *reversed(words), ""]).encode() + TAIL for words in (toxic, ordinary)
-        ]
-        self.steps, self.chances = np.zeros(1), np.zeros(1)
+        self.contents = [EDGE.join(["", *words, ""]).encode() + TAIL for words in (ordinary, toxic)]
         self._start()
 
     def _start(self):
-        self.seen: dict[str, float] = {}
+        # The tree search finds the longest match among any number of words; faster levels give up after a few.
+        search = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTULTRA2, window_log=23, hash_log=20, chain_log=21, search_log=12, min_match=3,
+            target_length=999, write_content_size=False, write_checksum=False, write_dict_id=False,
+        )
+        raw = zstandard.DICT_TYPE_RAWCONTENT
         self.packers = [
-            zstandard.ZstdCompressor(
-                level=12,
-                dict_data=zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                write_content_size=False,
-                write_checksum=False,
-                write_dict_id=False,
-            )
-            for data in (self.ordinary, self.toxic)
+            zstandard.ZstdCompressor(compression_params=search, dict_data=zstandard.ZstdCompressionDict(data, dict_type=raw))
+            for data in self.contents
         ]
+        self.seen: dict[str, int] = {}
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("packers", "seen")}
+        return {"contents": self.contents}
 
     def __setstate__(self, state):
-        self.__dict__.update(state)
+        self.contents = state["contents"]
         self._start()
 
-    def word_distance(self, word: str) -> float:
-        """Bytes the toxic dictionary saves over the ordinary one, for each byte of the word; above 1 for a word it has."""
-        if (known := self.seen.get(word)) is not None:
-            return known
-        letters = MARKS.sub("", word)
-        window = f"{EDGE}{letters}{EDGE}".encode()
-        gain = len(self.packers[0].compress(window)) - len(self.packers[1].compress(window)) if letters else 0
-        if len(self.seen) > 150_000:
-            self.seen.clear()
-        self.seen[word] = share = max(0, gain) / max(1, len(letters.encode()))
-        return share
-
-    def distances(self, texts: pa.Array) -> np.ndarray:
-        """Largest word distance of each text, 0 for one without words."""
-        codes, offsets, words = split_words(pc.utf8_lower(texts))
-        each = np.array([self.word_distance(w) for w in words.to_pylist()] + [0.0])
-        out, full = np.zeros(len(texts)), np.diff(offsets) > 0
-        if full.any():
-            out[full] = np.maximum.reduceat(each[codes], offsets[:-1][full])
-        return out
-
-    def calibrate(self, distances: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> None:
-        """Fits chances that never fall with the distance (pool adjacent violators)."""
+    def cell(self, word: str) -> int:
+        """Number of the pair of lengths that the word's window has under the ordinary and the toxic dictionary."""
+        if (known := self.seen.get(word)) is None:
+            window = f"{EDGE}{word}{EDGE}".encode()
+            ordinary, toxic = [min(max(len(p.compress(window)) - LEAST, 0), SPAN - 1) for p in self.packers]
+            if len(self.seen) > 150_000:
+                self.seen.clear()
+            self.seen[word] = known = ordinary * SPAN + toxic
+        return known
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(rows, cells)``: for each word of ``texts`` the number of its text and of its pair of lengths."""
+        codes, offsets, words = number_items(pc.split_pattern_regex(pc.utf8_lower(texts), LETTERS))
+        each = np.array([self.cell(w) if w else -1 for w in words.to_pylist()], np.int64)
+        rows, cells = np.repeat(np.arange(len(texts)), np.diff(offsets)), each[codes]
+        return rows[cells >= 0], cells[cells >= 0]
+
+
+class ToxicityModel:
+    """Dictionaries, the evidence of each pair of lengths, and the chances that go with sums of evidence."""
+
+    def __init__(self, dictionaries: Dictionaries):
+        self.dictionaries = dictionaries
+        self.evidence = np.zeros(SPAN * SPAN)
+        self.steps, self.chances = np.zeros(1), np.zeros(1)
+
+    def fit(self, counts: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> None:
+        """Learns evidence and chances from the windows of labelled texts, counted by pair of lengths."""
+        by_class = [counts[toxic == label].sum(axis=0) for label in (0, 1)]
+        shares = [(found + found.sum() / counts.sum()) / max(1, found.sum()) for found in by_class]
+        odds = np.log(shares[1] / shares[0]) if all(x.sum() for x in by_class) else self.evidence
+        self.evidence = np.where(odds > CLEAR, odds, 0.0)
+        self.calibrate(counts @ self.evidence / np.sqrt(SHORT + counts.sum(axis=1)), toxic, weights)
+
+    def calibrate(self, sums: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> None:
+        """Fits chances that never fall with the sum (pool adjacent violators)."""
         pools = []
-        for step in np.unique(distances):
-            at = distances == step
+        for step in np.unique(sums):
+            at = sums == step
             pools.append([step, float((weights * toxic)[at].sum()), float(weights[at].sum())])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 _, hits, total = pools.pop()
@@ -98,26 +113,33 @@ class ToxicityModel:
             self.chances = np.array([p[1] / p[2] for p in pools])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        at = np.searchsorted(self.steps, self.distances(texts), side="right") - 1
-        return self.chances[np.maximum(at, 0)]
+        rows, cells = self.dictionaries.windows(texts)
+        words = np.bincount(rows, minlength=len(texts))
+        sums = np.bincount(rows, weights=self.evidence[cells], minlength=len(texts)) / np.sqrt(SHORT + words)
+        return self.chances[np.maximum(np.searchsorted(self.steps, sums, side="right") - 1, 0)]
 
 
-def _word_support(sample: DataFrame) -> DataFrame:
-    """For each class and word, the smaller of the numbers of texts and of different words before it.
+def _word_support(sample: DataFrame) -> pd.DataFrame:
+    """The words of each dictionary with their support, for the whole sample (``without`` = -1) and without each part.
 
-    Copies of one text, or one long text, so count about once.
+    Support is the smaller of the numbers of texts and of different words before it. Copies of one text, or one long
+    text, so count about once.
     """
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
-    split = sample.select("id", "toxic", words.alias("word"))
+    words = F.filter(F.split(F.lower("text"), LETTERS), lambda w: w != "")
+    split = sample.select("id", "toxic", "part", words.alias("word"))
     split = split.withColumn("before", F.concat(F.array(F.lit("")), F.col("word")))
-    pairs = split.select("id", "toxic", F.explode(F.array_distinct(F.arrays_zip("word", "before"))).alias("p"))
-    pairs = pairs.select("id", "toxic", "p.word", "p.before").where("word is not null")
-    counted = pairs.groupBy("toxic", "word").agg(F.countDistinct("id").alias("texts"), F.countDistinct("before").alias("contexts"))
-    return counted.select("toxic", "word", F.least("texts", "contexts").alias("support"))
+    pairs = split.select("id", "toxic", "part", F.explode(F.array_distinct(F.arrays_zip("word", "before"))).alias("p"))
+    pairs = pairs.select("id", "toxic", "part", "p.word", "p.before").where("word is not null")
+    others = F.filter(F.array(*map(F.lit, range(-1, PARTS))), lambda p: p != F.col("part"))
+    counted = pairs.withColumn("without", F.explode(others)).groupBy("without", "toxic", "word")
+    counted = counted.agg(F.countDistinct("id").alias("texts"), F.countDistinct("before").alias("contexts"))
+    counted = counted.select("without", "toxic", "word", F.least("texts", "contexts").alias("support"))
+    needed = F.when(F.col("toxic") == 1, TOXIC_SUPPORT).otherwise(ORDINARY_SUPPORT)
+    return counted.where(F.col("support") >= needed).toPandas().sort_values(["support", "word"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Trains on at most ``sample`` toxic and twice as many ordinary whole texts, chosen by a hash of their ids.
+    """Trains on at most ``sample`` toxic and four times as many ordinary whole texts, chosen by a hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with NULLs are left out and an
     id with both labels counts as toxic. Without texts of both classes every score is 0.
@@ -125,34 +147,39 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     pick = lambda label, n: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = pick(0, 2 * sample).unionByName(pick(1, sample)).withColumnRenamed("doc_id", "id")
+    ordinary = ORDINARY * min(sample, totals.get(1, 0))
+    chosen = pick(0, ordinary).unionByName(pick(1, sample)).withColumnRenamed("doc_id", "id")
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    texts = materialize(texts.select("id", F.col("toxic").cast("int").alias("toxic"), "text"))
+    part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).cast("int")
+    texts = materialize(texts.select("id", F.col("toxic").cast("int").alias("toxic"), part.alias("part"), "text"))
     sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
-        return ToxicityModel([], [])
-    found = _word_support(texts).where(F.col("support") >= SUPPORT - 2).toPandas()
-    by_class = {label: dict(zip(x["word"], x["support"])) for label, x in found.groupby("toxic")}
-    plain, weights = by_class.get(0, {}), {}
-    for word, support in by_class.get(1, {}).items():
-        share, other = support / sizes[1], (plain.get(word, 0) + 1) / sizes[0]
-        if support >= SUPPORT and share > RATIO * other:
-            weights[word] = share * np.log(share / other)
-    strong = sorted(weights, key=lambda w: (-weights[w], w))
-    common = sorted(set(plain) - set(weights), key=lambda w: (-plain[w], w))[:COMMON]
-    model = ToxicityModel(strong, common)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    marked = map_texts(texts, "text", "distance DOUBLE", lambda t: [shared.value.distances(t)], keep=["toxic"]).toPandas()
-    toxic = marked["toxic"].to_numpy(float)
-    each = {label: totals.get(label, 0) / max(1, sizes[label]) for label in (0, 1)}
-    model.calibrate(marked["distance"].to_numpy(), toxic, np.where(toxic > 0, each[1], each[0]))
+        return ToxicityModel(Dictionaries([], []))
+    found = {key: list(x["word"]) for key, x in _word_support(texts).groupby(["without", "toxic"])}
+    model = ToxicityModel(Dictionaries(found.get((-1, 1), []), found.get((-1, 0), [])))
+
+    def measured(part: int) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(Dictionaries(found.get((part, 1), []), found.get((part, 0), [])))
+
+        def count(block: pa.Array) -> list:
+            rows, cells = shared.value.windows(block)
+            counts = np.bincount(rows * SPAN * SPAN + cells, minlength=len(block) * SPAN * SPAN)
+            return [pa.array([x.tobytes() for x in counts.astype(np.int32).reshape(len(block), -1)], pa.binary())]
+
+        return map_texts(texts.where(F.col("part") == part), "text", "counts BINARY", count, keep=["toxic"])
+
+    marked = reduce(DataFrame.unionByName, map(measured, range(PARTS))).toPandas()
+    counts = np.frombuffer(b"".join(marked["counts"]), np.int32).reshape(-1, SPAN * SPAN)
+    toxic = marked["toxic"].to_numpy()
+    each = {label: totals.get(label, 0) / sizes[label] for label in (0, 1)}
+    model.fit(counts, toxic, np.where(toxic > 0, each[1], each[0]))
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Adds ``score``, the chance (0 to 1) that a text is toxic, and ``predicted``: 1 from 0.7 on.
 
-    NULL and empty texts get the score of texts without any toxic word. An input column with the
+    NULL and empty texts get the score of texts without any evidence. An input column with the
     name of a new one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
