@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -119,23 +118,33 @@ class ToxicityModel:
         return self.chances[np.maximum(np.searchsorted(self.steps, sums, side="right") - 1, 0)]
 
 
-def _word_support(sample: DataFrame) -> pd.DataFrame:
-    """The words of each dictionary with their support, for the whole sample (``without`` = -1) and without each part.
+def _dictionary_words(sample: DataFrame) -> dict[tuple[int, int], list[str]]:
+    """The words of both dictionaries by ``(part, toxic)``: those of the sample without that part, or of all of it for part -1.
 
-    Support is the smaller of the numbers of texts and of different words before it. Copies of one text, or one long
-    text, so count about once.
+    A toxic word also needs different words before it, so copies of one text, or one long text, count about once.
     """
+    parts = range(-1, PARTS)
     words = F.filter(F.split(F.lower("text"), LETTERS), lambda w: w != "")
-    split = sample.select("id", "toxic", "part", words.alias("word"))
-    split = split.withColumn("before", F.concat(F.array(F.lit("")), F.col("word")))
-    pairs = split.select("id", "toxic", "part", F.explode(F.array_distinct(F.arrays_zip("word", "before"))).alias("p"))
-    pairs = pairs.select("id", "toxic", "part", "p.word", "p.before").where("word is not null")
-    others = F.filter(F.array(*map(F.lit, range(-1, PARTS))), lambda p: p != F.col("part"))
-    counted = pairs.withColumn("without", F.explode(others)).groupBy("without", "toxic", "word")
-    counted = counted.agg(F.countDistinct("id").alias("texts"), F.countDistinct("before").alias("contexts"))
-    counted = counted.select("without", "toxic", "word", F.least("texts", "contexts").alias("support"))
+    split = sample.select("toxic", "part", words.alias("words"))
+    found = split.select("toxic", "part", F.explode(F.array_distinct("words")).alias("word")).groupBy("toxic", "word")
+    found = found.agg(*[F.count_if(F.col("part") != p).alias(f"texts{p}") for p in parts])
     needed = F.when(F.col("toxic") == 1, TOXIC_SUPPORT).otherwise(ORDINARY_SUPPORT)
-    return counted.where(F.col("support") >= needed).toPandas().sort_values(["support", "word"])
+    found = found.where(F.col("texts-1") >= needed)
+    pairs = split.where("toxic = 1").withColumn("before", F.concat(F.array(F.lit("")), "words"))
+    pairs = pairs.select("part", F.explode(F.arrays_zip("words", "before")).alias("p")).where("p.words is not null")
+    pairs = pairs.groupBy(F.col("p.words").alias("word"), F.xxhash64("p.before").alias("before"))
+    pairs = pairs.agg(F.bit_or(F.expr("shiftleft(1, part)")).alias("at")).groupBy("word")
+    elsewhere = lambda p: F.col("at").bitwiseAND(F.lit(-1 if p < 0 else ~(1 << p))) != 0
+    contexts = pairs.agg(*[F.count_if(elsewhere(p)).alias(f"contexts{p}") for p in parts]).withColumn("toxic", F.lit(1))
+    table = found.join(contexts, ["toxic", "word"], "left").toPandas()
+    out = {}
+    for label, least in ((0, ORDINARY_SUPPORT), (1, TOXIC_SUPPORT)):
+        own = table[table["toxic"] == label]
+        for p in parts:
+            support = own[[f"texts{p}", f"contexts{p}"]].min(axis=1)  # ordinary words have no contexts
+            kept = own.assign(support=support)[support >= least]
+            out[p, label] = list(kept.sort_values(["support", "word"])["word"])
+    return out
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -155,11 +164,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel(Dictionaries([], []))
-    found = {key: list(x["word"]) for key, x in _word_support(texts).groupby(["without", "toxic"])}
-    model = ToxicityModel(Dictionaries(found.get((-1, 1), []), found.get((-1, 0), [])))
+    words = _dictionary_words(texts)
+    model = ToxicityModel(Dictionaries(words[-1, 1], words[-1, 0]))
 
     def measured(part: int) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(Dictionaries(found.get((part, 1), []), found.get((part, 0), [])))
+        shared = docs.sparkSession.sparkContext.broadcast(Dictionaries(words[part, 1], words[part, 0]))
 
         def count(block: pa.Array) -> list:
             rows, cells = shared.value.windows(block)
