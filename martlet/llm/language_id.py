@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.text import as_texts, blocks, map_texts, mix, split_words
@@ -34,6 +34,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNKNOWN = "und"
 SLOTS = 4096  # hashed n-grams
 SAMPLE = 600  # texts of each language that are learned from
+LANGUAGES = 1000  # languages that are learned
 SCALE = 30.0
 
 
@@ -126,19 +127,25 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    sample: int = SAMPLE,
+    most: int = LANGUAGES,
 ) -> LanguageModel:
-    """Trains on at most ``sample`` whole texts of each language, chosen by a hash of their ids."""
+    """Trains on at most ``sample`` whole texts of each language, chosen by a hash of their ids.
+
+    The ``most`` languages with the most rows are learned, at ties the first by name. Rows without an id or a language are left out.
+    """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    languages = [r[0] for r in known.select(lang_col).distinct().limit(1000).collect()]
-    chosen = None
-    for lang in languages:
-        ids = known.where(F.col(lang_col) == lang).select(F.col(id_col).alias("__id")).distinct()
-        ids = ids.orderBy(F.xxhash64("__id"), "__id").limit(sample)
-        chosen = ids if chosen is None else chosen.unionByName(ids)
-    if chosen is None:
-        return LanguageModel(np.zeros((0, SLOTS), np.float32), [])
-    rows = known.join(F.broadcast(chosen.distinct()), F.col(id_col) == F.col("__id")).select(lang_col, text_col)
+    common = known.groupBy(F.col(lang_col).alias("__lang")).count().orderBy(F.desc("count"), "__lang").limit(most)
+    ids = known.select(F.col(lang_col).alias("__lang"), F.col(id_col).alias("__id")).distinct()
+    place = F.row_number().over(Window.partitionBy("__lang").orderBy(F.xxhash64("__id"), "__id"))
+    chosen = ids.withColumn("__place", place).where(F.col("__place") <= sample).drop("__place")
+    chosen = chosen.join(common.select("__lang"), "__lang", "left_semi")
+    same = (F.col(id_col) == F.col("__id")) & (F.col(lang_col) == F.col("__lang"))
+    rows = known.join(F.broadcast(chosen), same).select(lang_col, text_col)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

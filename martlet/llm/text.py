@@ -84,10 +84,11 @@ def map_texts(
     """Adds the columns ``fields`` (a DDL string) that ``fn`` computes from blocks of texts.
 
     All columns of ``df``, or those in ``keep``, are passed on; one that has the name of a new column
-    is replaced by it. ``fn`` gets an Arrow array without NULLs and returns one array for each field.
+    is replaced by it, also if the names differ in case. ``fn`` gets an Arrow array without NULLs and returns one array for each field.
     """
     added = StructType.fromDDL(fields)
-    kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
+    new_names = {c.lower() for c in added.names}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new_names]
     place = kept.index(text_col) if text_col in kept else len(kept)
     rows = df.select(*[df[c] for c in kept], *([df[text_col].alias("__text")] if place == len(kept) else []))
     schema = StructType([*df.select(*[df[c] for c in kept]).schema.fields, *added.fields])

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, substring_dedup
 from martlet.llm import token_files, toxicity, url_filters
@@ -297,6 +298,39 @@ def test_toxic_words_raise_the_score(spark):
     assert empty.score(odd).tolist() == [0, 0, 0, 0]
 
 
+def test_weak_evidence_adds_up_in_a_small_language(spark):
+    """Made-up insults of a small second language: each is rare, several stand in a toxic text."""
+    insults = ["zz" + w for w in dict.fromkeys(WORDS) if len(w) > 3][:15]
+    rows = []
+    for i in range(400):
+        text, toxic = prose(60).split(), int(i % 5 == 0)
+        if i % 2 == 0:
+            text = ["".join(reversed(w)) + "o" for w in text]
+        for _ in range(4 * toxic):
+            text[RNG.randrange(60)] = RNG.choice(insults)
+        rows.append((i, " ".join(text), toxic))
+    frame = spark.createDataFrame(rows, "doc_id INT, text STRING, toxic INT")
+    model = toxicity.learn_toxicity(frame.where("doc_id < 300"), frame.select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(frame.where("doc_id >= 300").withColumn("Score", F.lit("?")), model)
+    assert found.columns == ["doc_id", "text", "toxic", "score", "predicted"]
+    found = found.collect()
+    assert sum(r.predicted for r in found if r.toxic) >= 0.9 * sum(r.toxic for r in found)
+    assert not any(r.predicted for r in found if not r.toxic)
+
+
+def test_null_texts_and_the_choice_of_languages(spark):
+    rows = [(i, prose(30), "aa") for i in range(40)] + [(100 + i, "xyz wvu " * (5 + i), "bb") for i in range(30)]
+    rows += [(200, "rare rarely", "cc"), (201, None, "aa"), (None, "no id", "dd"), (202, "no language", None)]
+    frame = spark.createDataFrame(rows, "doc_id INT, text STRING, lang STRING")
+    assert language_id.learn_languages(frame).languages == ["aa", "bb", "cc"]
+    model = language_id.learn_languages(frame, most=2, sample=20)
+    assert model.languages == ["aa", "bb"]
+    found = language_id.identify_languages(frame, model).collect()
+    assert all(r.lang_pred == r.lang for r in found if r.lang in ("aa", "bb") and r.text)
+    assert [(r.lang_pred, r.score) for r in found if r.text is None] == [("und", 0.0)]
+    assert language_id.learn_languages(frame.limit(0)).languages == []
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tables_dir):
     import corpus_pipeline
 
