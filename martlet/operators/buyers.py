@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import local_date, week_start
+from martlet.operators.funnel import order_promo_flags
+from martlet.operators.sales import delivered_orders, order_lines
 
 PERIOD_DAYS = 28
 PERIODS = 6  # past periods that the score learns from
@@ -94,3 +96,40 @@ def repurchase_scores(delivered: DataFrame, as_of: dt.date, tz: str) -> DataFram
         scored = now.select("user_id", F.lit((buyers + 1) / (rows + 2)).alias("score"))
     past.unpersist()
     return scored
+
+
+def welcome_offer_payback(
+    orders: DataFrame, product_id: Column | str, first: dt.date, last: dt.date, tz: str, hours: int = 1440
+) -> DataFrame:
+    """What buyers bring in the ``hours`` after their first delivered order, by whether it held the welcome offer.
+
+    Counts buyers whose first delivered order (the smallest id at ties) is from ``first`` to ``last``. Repeated order lines
+    count once, and lines without a price, cost or quantity add nothing to the sums that need it.
+    """
+    delivered = delivered_orders(orders).where("user_id is not null and created_at is not null")
+    starts = delivered.groupBy(F.col("user_id").alias("buyer")).agg(F.min(F.struct("created_at", "_id")).alias("start"))
+    starts = starts.where(local_date("start.created_at", tz).between(F.lit(first), F.lit(last)))
+    offers = order_promo_flags(orders, product_id).where("wp_success_flg = '1'").select(F.col("order_id").alias("offer")).distinct()
+    starts = starts.join(offers, F.col("start._id") == F.col("offer"), "left")
+    starts = starts.select("buyer", F.col("start.created_at").alias("since"), F.col("offer").isNotNull().alias("with_offer"))
+    until = F.col("since") + F.make_dt_interval(hours=F.lit(hours))
+    bought = delivered.join(starts, (F.col("user_id") == F.col("buyer")) & F.col("created_at").between(F.col("since"), until))
+    lines = order_lines(bought.select(*orders.columns)).distinct()
+    revenue = F.col("price_per_unit") * F.col("quantity")
+    margin = (F.col("price_per_unit") - F.col("cost_price")) * F.col("quantity")
+    each = lines.groupBy("user_id").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum(F.coalesce(revenue, F.lit(0.0))).alias("revenue"),
+        F.sum(F.coalesce(margin, F.lit(0.0))).alias("margin"),
+    )
+    found = each.join(starts, F.col("user_id") == F.col("buyer")).groupBy("with_offer").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") > 1).alias("returning_buyers"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("margin").alias("margin"),
+    )
+    return found.select(
+        "with_offer", "buyers", "returning_buyers", (F.col("returning_buyers") / F.col("buyers")).alias("returning_share"),
+        "orders", "revenue", "margin", (F.col("margin") / F.col("buyers")).alias("margin_per_buyer"),
+    )

@@ -275,3 +275,24 @@ def session_length_distribution(instants: DataFrame, tz: str, platforms: DataFra
         F.count(F.lit(1)).alias("devices"),
         F.sum("events").cast("long").alias("events"),
     )
+
+
+def session_next_steps(rows: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """How often each step of a session is followed by each other one; ``next_step`` is NULL where the session ends.
+
+    ``rows`` has ``session_id``, the event time and ``step``. Repeated rows count once, steps at the same instant follow each
+    other by code point, and rows without a step are left out. Long sessions are cut into buckets of time: only the
+    last step of a bucket looks at the first one of the next.
+    """
+    steps = rows.where("step is not null").select("session_id", F.col(TS).alias("at"), "step").distinct()
+    steps = steps.withColumn("bucket", F.floor(F.col("at") / (bucket_minutes * 60_000_000)))
+    within = Window.partitionBy("session_id", "bucket").orderBy("at", "step")
+    steps = steps.withColumn("later", F.lead("step").over(within))
+    firsts = steps.groupBy("session_id", "bucket").agg(F.min_by("step", F.struct("at", "step")).alias("first"))
+    after = F.lead("first").over(Window.partitionBy("session_id").orderBy("bucket"))
+    firsts = firsts.select("session_id", "bucket", after.alias("after"))
+    found = steps.join(firsts, ["session_id", "bucket"]).withColumn("next_step", F.coalesce("later", "after"))
+    found = found.groupBy("session_id", "step", "next_step").agg(F.count(F.lit(1)).alias("n"))
+    found = found.groupBy("step", "next_step").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sessions"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("step"))
+    return found.withColumn("share", share)

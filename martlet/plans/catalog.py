@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "push_attribution_incremental": push.push_attribution_incremental,
     "session_daily_summary": push.session_daily_summary,
     "session_length_distribution": push.session_length_distribution,
+    "session_next_steps": push.session_next_steps,
     "push_open_daily_counts": push.push_open_daily_counts,
     "push_users_approx": push.push_users_approx,
     "form_contact_keys": acquisition.form_contact_keys,
@@ -87,6 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "purchase_tracking_audit": customers.purchase_tracking_audit,
     "buyer_retention_cohorts": customers.buyer_retention_cohorts,
     "product_affinity": customers.product_affinity,
+    "welcome_offer_payback": customers.welcome_offer_payback,
     "repurchase_scores": customers.repurchase_scores,
     "sessionize_events_stream": sessions.sessionize_events_stream,
     "push_attribution_stream": sessions.push_attribution_stream,

@@ -103,3 +103,11 @@ def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repurchase_scores(spark: SparkSession, tables_dir: str, as_of=dt.date(2024, 5, 31), tz=TZ) -> DataFrame:
     """Each buyer's chance of a delivered order in the four weeks after ``as_of``."""
     return buyers.repurchase_scores(L.delivered_orders(read_table(spark, tables_dir, "shop_orders")), as_of, tz)
+
+
+def welcome_offer_payback(
+    spark: SparkSession, tables_dir: str, first=dt.date(2024, 3, 1), last=dt.date(2024, 5, 1), tz=TZ
+) -> DataFrame:
+    """Whether buyers won with the welcome offer from ``first`` to ``last`` come back and earn its cost within 60 days."""
+    product = welcome_product_id(read_table(spark, tables_dir, "products"))
+    return buyers.welcome_offer_payback(read_table(spark, tables_dir, "shop_orders"), product, first, last, tz)

@@ -8,6 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions import event_param
 from martlet.operators import push as P
 from martlet.operators import sessions as S
 from martlet.sources import (
@@ -125,6 +126,21 @@ def session_length_distribution(
     return S.session_length_distribution(instants, tz, platforms)
 
 
+def session_next_steps(
+    spark: SparkSession, tables_dir: str, start=START, as_of=AS_OF, tz=TZ, gap_minutes=GAP_MINUTES
+) -> DataFrame:
+    """Which step follows which in app sessions, and where sessions end.
+
+    A step is the screen of a screen view, else the name of the event. Events that the app sends by itself are no steps.
+    """
+    traffic = _traffic(spark, tables_dir, start, as_of)
+    instants = S.session_instants(traffic.select(S.USER, S.TS), gap_minutes, BUCKET_MINUTES)
+    screen = F.when(F.col("event_name") == "screen_view", event_param("firebase_screen"))
+    steps = traffic.where(~F.col("event_name").isin("session_start", "user_engagement"))
+    steps = steps.select(S.USER, S.TS, F.coalesce(screen, "event_name").alias("step"))
+    return S.session_next_steps(S.attach_sessions(steps, instants, tz))
+
+
 def select_push_opens(
     spark: SparkSession, tables_dir: str, start=START, as_of=AS_OF, tz=TZ,
     gap_minutes=GAP_MINUTES, link_prefix=P.APP_LINK_PREFIX,

@@ -1,6 +1,7 @@
 """Jobs on accounts and buyers, on rows whose results are worked out by hand. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -161,3 +162,35 @@ def test_scores_ignore_later_orders_and_rank_loyal_buyers_first(spark):
     assert {r.user_id: r.score for r in without} == pytest.approx(scores, abs=1e-6)
     assert buyers.repurchase_scores(table.limit(0), as_of, "Asia/Dubai").count() == 0
     assert [r.score for r in buyers.repurchase_scores(table.limit(1), dt.date(2024, 8, 1), "Asia/Dubai").collect()] != [None]
+
+
+def test_next_steps_within_and_across_buckets(spark):
+    steps = [
+        ("s1", at(8), "b"), ("s1", at(8), "a"), ("s1", at(8), "a"),  # a tie, and a repeated row
+        ("s1", at(8, 59), "a"), ("s1", at(11), "b"), ("s1", at(11, 1), None),
+        ("s2", at(9), "b"),
+    ]
+    found = S.session_next_steps(spark.createDataFrame(steps, f"session_id STRING, {S.TS} BIGINT, step STRING"))
+    # s1: a b a b, s2: b
+    assert rows(found) == sorted([("a", "b", 2, 1, 1.0), ("b", "a", 1, 1, 1 / 3), ("b", None, 2, 2, 2 / 3)], key=str)
+
+
+def test_welcome_offer_payback(spark):
+    def lines(product, price, cost=1, quantity=2):
+        return json.dumps([{"product_id": product, "price_per_unit": price, "cost_price": cost, "quantity": quantity}])
+
+    start = dt.datetime(2024, 3, 10, 9)
+    later = start + dt.timedelta(hours=1440)
+    stored = [
+        order("o1", "u1", start, lines=lines("box", 5), num=1), order("o1", "u1", start, lines=lines("box", 5), num=1),
+        order("o2", "u1", later, lines=lines("x", 10), num=2), order("o3", "u1", later + dt.timedelta(seconds=1), lines=lines("x", 99)),
+        order("o5", "u2", start, lines=lines("x", 4, None)), order("o6", "u2", start, lines=lines("box", 3)),  # a tie: o5 is the first
+        order("o7", "u3", start, lines="[]"), order("o8", "u3", start, state="cancelled", lines=lines("box", 3)),
+        order("o9", "u4", dt.datetime(2024, 2, 1), lines=lines("box", 3)), order("p1", "u4", start, lines=lines("box", 3)),
+        order("p2", None, start, lines=lines("box", 3)),
+    ]
+    found = buyers.welcome_offer_payback(orders_df(spark, stored), "box", dt.date(2024, 3, 1), dt.date(2024, 5, 1), "Asia/Dubai")
+    assert rows(found) == [
+        (False, 2, 1, 0.5, 3, 14.0, 4.0, 2.0),
+        (True, 1, 1, 1.0, 2, 30.0, 26.0, 26.0),
+    ]
