@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martlet.functions import local_date, week_start
 from martlet.operators.funnel import order_promo_flags
 from martlet.operators.sales import delivered_orders, order_lines
+from martlet.sources import materialize
 
 PERIOD_DAYS = 28
 PERIODS = 6  # past periods that the score learns from
@@ -36,13 +37,15 @@ def buyer_retention_cohorts(delivered: DataFrame, tz: str) -> DataFrame:
 def product_affinity(lines: DataFrame) -> DataFrame:
     """Pairs of products bought in one order, with confidence in both directions and lift.
 
-    ``lines`` has ``order_id`` and ``product_id``. Orders meet themselves in a join on the order, with each pair once; adaptive
-    execution splits the rows of a very large order over tasks.
+    ``lines`` has ``order_id`` and ``product_id``. Orders meet themselves in a sort-merge join on the order, with each pair once; adaptive
+    execution splits the rows of a very large order over tasks. The join is named because the size of lines parsed from text is
+    underestimated: Spark would send all of them through the driver to every executor.
     """
-    items = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    items = materialize(lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
     single = items.groupBy("product_id").agg(F.count("*").alias("n"))
     a, b = (items.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
-    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
+    pairs = a.join(b.hint("merge"), "order_id").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
     pairs = pairs.join(single.withColumnsRenamed({"product_id": "product_a", "n": "orders_a"}), "product_a")
     pairs = pairs.join(single.withColumnsRenamed({"product_id": "product_b", "n": "orders_b"}), "product_b")
     every = items.select(F.count_distinct("order_id")).scalar()

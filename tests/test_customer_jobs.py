@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -147,6 +148,8 @@ def test_products_bought_together(spark):
     lines = [(o, p) for o, products in baskets.items() for p in products] + [("o5", None), ("o1", "a")]
     found = buyers.product_affinity(spark.createDataFrame(lines, "order_id STRING, product_id STRING"))
     assert rows(found) == [("a", "b", 3, 2, 2, 2 / 3, 1.0, 4 / 3), ("a", "c", 3, 1, 1, 1 / 3, 1.0, 4 / 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin[^\n]*order_id", plan) and not re.search(r"BroadcastHashJoin[^\n]*order_id", plan)  # orders stay off the driver
 
 
 def test_scores_ignore_later_orders_and_rank_loyal_buyers_first(spark):
