@@ -12,12 +12,15 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+OPEN_FILES = 200  # partitions that a task writes at the same time
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write below when the caller names none.
@@ -138,10 +141,28 @@ def write_partitions(df: DataFrame, path: str, partition_by: str, mode: str = "a
     stopped part-way leaves the old partitions in place and a rerun converges
     to one copy of each partition.
     """
-    writer = df.write.partitionBy(partition_by)
-    if mode == "append":
-        writer.mode("append").parquet(path)
-    elif mode == "replace":
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
+    if mode not in ("append", "replace"):
         raise ValueError(f"unknown write mode {mode!r}; use 'append' or 'replace'")
+    writer = df.write.partitionBy(partition_by).mode("append" if mode == "append" else "overwrite")
+    if mode == "replace":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    with open_partitions(df.sparkSession):
+        writer.parquet(path)
+
+
+@contextmanager
+def open_partitions(spark: SparkSession, files: int = OPEN_FILES) -> Iterator[None]:
+    """Lets each task of a partitioned write keep up to ``files`` partitions open instead of sorting its rows first.
+
+    A sort holds all rows of a task, many times their size in the files. Tasks with more partitions sort the rest of their rows.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(files))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.sources.sinks import file_names, path_exists, touch, write_partitions
+from martlet.sources.sinks import file_names, open_partitions, path_exists, touch, write_partitions
 from martlet.streaming.core import file_stream, remove_folder
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -49,7 +49,8 @@ def append_batch(rows: DataFrame, store: str, batch_id: int, day: str = "event_d
     finish_replacement(spark, store, day)
     staged = posixpath.join(store, "_incoming", f"{batch_id:09d}")
     if not path_exists(spark, posixpath.join(staged, "_SUCCESS")):
-        rows.write.partitionBy(day).mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
+        with open_partitions(spark):
+            rows.write.partitionBy(day).mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
         touch(spark, posixpath.join(staged, "_SUCCESS"))
     fs, path = _file_system(spark, store), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for folder, files in day_files(spark, staged).items():
@@ -106,7 +107,8 @@ def compact_store(spark: SparkSession, store: str, day: str = "event_date", file
         return []
     copy = posixpath.join(store, COPY, uuid.uuid4().hex)
     rows = spark.read.option("basePath", store).parquet(*[posixpath.join(store, folder) for folder in crowded])
-    rows.write.partitionBy(day).parquet(copy)
+    with open_partitions(spark):
+        rows.write.partitionBy(day).parquet(copy)
     touch(spark, posixpath.join(copy, "_SUCCESS"))
     _replace_days(spark, store, copy, day, file_bytes)
     touch(spark, posixpath.join(copy, DONE))

@@ -44,7 +44,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.sources.sinks import is_folder, path_exists, write_partitions
+from martlet.sources.sinks import is_folder, open_partitions, path_exists, write_partitions
 
 BATCH = "batch_id"
 BUCKET = "bucket"
@@ -75,12 +75,9 @@ def file_stream(
 def add_to_store(rows: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes ``rows`` as batch ``batch_id`` of the store; a replay replaces the batch."""
     tagged = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    (
-        tagged.write.partitionBy(BATCH, *partition_by)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(store)
-    )
+    writer = tagged.write.partitionBy(BATCH, *partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with open_partitions(rows.sparkSession):
+        writer.parquet(store)
 
 
 def read_store(spark: SparkSession, store: str, schema: str | StructType) -> DataFrame:

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martlet.sources import APP_EVENTS_SCHEMA
+from martlet.sources.sinks import open_partitions
 from martlet.streaming import compaction
 from tests.builders import event, events_df, micros, params
 
@@ -71,3 +73,26 @@ def test_large_days_keep_several_files(spark, scratch_dir):
     compaction.compact_store(spark, store, file_bytes=100_000)
     assert 2 <= len(compaction.day_files(spark, store)["event_date=2024-05-01"]) <= 4
     assert spark.read.parquet(store).count() == 27_000
+
+
+def test_days_are_written_without_sorting_the_rows_of_a_task(spark, scratch_dir, monkeypatch):
+    key, store, seen = "spark.sql.maxConcurrentOutputFileWriters", os.path.join(scratch_dir, "store"), []
+    write = DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(self._spark.conf.get(key, "0")))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(key, None)
+    for batch in range(2):
+        compaction.append_batch(events_df(spark, ROWS), store, batch)
+    compaction.compact_store(spark, store)
+    assert len(seen) == 4 and min(seen) > 3  # two batches, the copy and the compact days; three days each
+    assert spark.conf.get(key, None) == before
+
+    spark.sql("CREATE TABLE opened_days (n BIGINT, day INT) USING parquet PARTITIONED BY (day)")
+    plan = "EXPLAIN INSERT INTO opened_days SELECT id, CAST(id % 3 AS INT) FROM range(9)"
+    assert "Sort" in spark.sql(plan).first()[0]
+    with open_partitions(spark):
+        assert "Sort" not in spark.sql(plan).first()[0]
