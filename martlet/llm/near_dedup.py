@@ -1,9 +1,10 @@
 """Near-duplicate groups by MinHash signatures and a multi-index Hamming join.
 
-A document is the set of its word shingles. Its signature keeps one byte of 50 minimum hashes, in 10 chunks
-of 5. Two signatures that differ in at most 19 bytes have a chunk that differs in at most one (pigeonhole), so
-each chunk is indexed five times, each time without one of its bytes: every such pair shares an index key. Two sets
-with a similarity of 0.8 differ in 10 bytes on average and share no key in about two cases in a million.
+A document is the set of its word shingles. Its signature keeps one byte of 112 minimum hashes, in 16 chunks
+of 7. Two signatures that differ in at most 31 bytes have a chunk that differs in at most one (pigeonhole), so
+each chunk is indexed seven times, each time without one of its bytes: every such pair shares an index key. Two sets
+with a similarity of 0.8 differ in 22 bytes on average and share no key in about one case in a million. Keys of fewer
+bytes would also join unlike sets by chance, so many in a large table that most of it becomes one cluster.
 
 Equal sets are reduced to one first. Sets that share keys, directly or over others, form a cluster, found
 from links to the smallest member of each key. Inside a cluster the full sets are compared, each only with
@@ -26,7 +27,7 @@ from martlet.llm.text import as_texts, blocks, hash_strings, mix, split_words, t
 from martlet.operators.components import connected_components
 from martlet.sources import materialize, read_table
 
-CHUNKS, CHUNK = 10, 5
+CHUNKS, CHUNK = 16, 7
 SIMILARITY = 80  # per cent
 BLOCK_ITEMS = 400_000  # shingles of one block of a cluster
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)

@@ -340,3 +340,15 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tables_dir)
     result = corpus_pipeline.run(spark, tables_dir)
     assert 0.7 * rows < result.count() < rows
     assert result.select("doc_id").distinct().count() == result.count()
+
+
+def test_index_keys_join_similar_sets_and_seldom_others():
+    draw = np.random.default_rng(5)
+    sets = lambda rows: near_dedup.index_keys(np.concatenate(rows), np.cumsum([0] + [len(r) for r in rows[:-1]]))
+    words = draw.integers(1, 2**63, 1100, dtype=np.uint64)
+    unlike = np.sort(sets([draw.choice(words, 200, replace=False) for _ in range(400)]), axis=None)  # about a tenth in common
+    assert (unlike[1:] == unlike[:-1]).sum() < 100
+    for _ in range(100):
+        some = draw.integers(1, 2**63, 200, dtype=np.uint64)
+        a, b = sets([some[:180], some[20:]])  # 160 of 200
+        assert set(a) & set(b)
