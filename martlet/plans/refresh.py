@@ -26,8 +26,10 @@ import datetime as dt
 import hashlib
 import posixpath
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,27 +190,40 @@ def load_raw_tables(spark: SparkSession, tables_dir: str, root: str) -> TableSet
     return TableSet(tables_dir, {name: (posixpath.join(folder(name), "table"), schema) for name, schema in schemas.items()})
 
 
+def write_first(rows: DataFrame, root: str, mart: str) -> None:
+    """Makes ``rows`` the whole content of a mart and marks it as complete."""
+    spark, path, (_, as_of, day) = rows.sparkSession, posixpath.join(root, mart), FIRST_BUILD[mart]
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(day) if day in ("local_date", "week", "execution_date") else writer).parquet(path)
+    if mart == "push_attribution":  # later runs for older days must not replace what this one has read in full
+        touch(spark, posixpath.join(path, "_runs", f"{push.START}_{as_of}"))
+    touch(spark, posixpath.join(root, "_progress", as_of.isoformat(), mart))
+
+
 def marts_first_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Builds the five marts from raw tables for the first time, below ``root`` (by default a new folder).
 
     Events and orders are loaded first, with unusable rows set aside and a reason; the marts read only rows that passed. Each
-    mart replaces whatever its folder holds and gets its marker once it is complete. A run that was stopped goes on with the
-    first step without a marker, so it ends with one copy of each mart; ``refresh_marts`` with the same ``root`` continues from there.
+    mart replaces whatever its folder holds and gets its marker once it is complete. The marts do not depend on each other, so they are
+    written side by side: tasks of the next ones take the cores that the last tasks of a stage leave idle. A run that was stopped goes on with
+    the steps without a marker, so it ends with one copy of each mart; ``refresh_marts`` with the same ``root`` continues from there.
 
     Columns: ``mart, n_rows, first_day, last_day``, one row a mart; the days are NULL for a mart without days or without rows.
     """
     root = output_dir(spark, "marts", root)
     tables = load_raw_tables(spark, tables_dir, root)
-    report = []
-    for mart, (name, as_of, day) in FIRST_BUILD.items():
-        path = posixpath.join(root, mart)
-        if last_refresh(spark, root, mart) is None:
-            writer = first_rows(spark, tables, mart).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            (writer.partitionBy(day) if day in ("local_date", "week", "execution_date") else writer).parquet(path)
-            if mart == "push_attribution":  # later runs for older days must not replace what this one has read in full
-                touch(spark, posixpath.join(path, "_runs", f"{push.START}_{as_of}"))
-            touch(spark, posixpath.join(root, "_progress", as_of.isoformat(), mart))
-        report.append(stored_days(spark, path, day).select(F.lit(name).alias("mart"), "n_rows", "first_day", "last_day"))
+    with ThreadPoolExecutor(len(FIRST_BUILD)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(write_first), first_rows(spark, tables, mart), root, mart)
+            for mart in FIRST_BUILD
+            if last_refresh(spark, root, mart) is None
+        ]
+    for write in writes:
+        write.result()
+    report = [
+        stored_days(spark, posixpath.join(root, mart), day).select(F.lit(name).alias("mart"), "n_rows", "first_day", "last_day")
+        for mart, (name, _, day) in FIRST_BUILD.items()
+    ]
     return reduce(DataFrame.unionByName, report)
 
 

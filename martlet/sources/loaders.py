@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.json import parse_json_or_null
-from martlet.sources.sinks import replace_parts, write_partitions
+from martlet.sources.sinks import file_names, replace_parts, write_partitions
 
 REASON = "quarantine_reason"
 PART = "part"
@@ -80,6 +80,8 @@ def load_days_with_quarantine(
         write_partitions(good, table_path, day, mode=mode)
         write_partitions(bad, quarantine_path, PART, mode=mode)
         return
-    brought = {str(r[0]) for r in rows.select(day).distinct().collect() if r[0] is not None}  # one row a day
+    brought = set()
+    if any(file_names(rows.sparkSession, path) for path in (table_path, quarantine_path)):  # else there is nothing to replace
+        brought = {str(r[0]) for r in rows.select(day).distinct().collect() if r[0] is not None}  # one row a day
     replace_parts(good, table_path, day, brought.__contains__)
     replace_parts(bad, quarantine_path, PART, (brought | {undated}).__contains__)

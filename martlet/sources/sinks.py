@@ -111,12 +111,15 @@ def replace_parts(df: DataFrame, path: str, column: str, covered: Callable[[str]
     rows in ``df`` is left without rows.
     """
     spark = df.sparkSession
+    stored = [name for name in file_names(spark, path) if name.startswith(f"{column}=")]
     write_partitions(df, path, column, mode="replace")
+    if not stored:
+        return
     present = {str(r[0]) for r in df.select(column).distinct().collect()}  # at most one row a partition
     empty = spark.createDataFrame([], StructType([f for f in df.schema if f.name != column]))
-    for name in file_names(spark, path):
-        key, _, value = name.partition("=")
-        if key == column and value not in present and covered(value):
+    for name in stored:
+        value = name.partition("=")[2]
+        if value not in present and covered(value):
             empty.write.mode("overwrite").parquet(posixpath.join(path, name))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,20 @@ def test_first_build_resumes_and_leaves_one_copy_for_the_daily_refresh(spark, sm
     assert days_of(spark, scratch_dir, "push_attribution") >= {built["push_attribution_mart"].first_day}
 
 
+def test_first_build_writes_marts_side_by_side(spark, small, scratch_dir, monkeypatch):
+    """The first two writes wait for each other, which only works if both are under way."""
+    write, both = refresh.write_first, threading.Barrier(2)
+
+    def met(rows, root, mart):
+        if mart in ("push_attribution", "user_attribution"):
+            both.wait(timeout=120)
+        write(rows, root, mart)
+
+    monkeypatch.setattr(refresh, "write_first", met)
+    built = refresh.marts_first_build(spark, small, scratch_dir).collect()
+    assert all(refresh.last_refresh(spark, scratch_dir, mart) for mart in refresh.MARTS) and len(built) == 5
+
+
 def test_first_build_of_empty_tables_reports_empty_marts(spark, small, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     for name in ("app_events", "shop_orders", "app_users", "promo_forms", "install_events_ios", "install_events_android", "products", "categories", "locations"):
