@@ -27,6 +27,7 @@ END_ID = 2
 STRIDE = 256  # tokens between checkpoints
 BLOCK_TOKENS = 60_000  # of a block; a longer document has a block of its own
 ENCODED_BYTES = 5_000_000  # of text encoded at once; more repeats of a piece fall together in a larger block
+KEPT_PIECES = 500_000  # that an encoder keeps with their ids from one block to the next
 BLOCK_FIELDS = (
     "shard INT, first_token BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, checkpoints ARRAY<BIGINT>, bits BINARY"
 )
@@ -100,10 +101,11 @@ class Codebook:
 class JoinedEncoder:
     """Encodes many pieces in one call and finds each piece's ids again by their sizes in bytes.
 
-    Special tokens are ordinary text.
+    Pieces of earlier calls are kept with their ids, so only new ones are encoded. With more than ``kept`` of them, those that came
+    only once go. Special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept: int = KEPT_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -113,9 +115,33 @@ class JoinedEncoder:
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.bytes_of[i] = len(token)  # a byte-level vocabulary writes each byte as one character
+        self.kept, self.pieces = kept, pa.array([], pa.large_string())
+        self.ids, self.starts, self.again = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
 
     def lookup(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, starts)``: the ids of piece i are ``ids[starts[i]:starts[i + 1]]``."""
+        """``(ids, starts)``: the ids of piece i are ``ids[starts[i]:starts[i + 1]]``. No piece may come twice."""
+        pieces = pieces.cast(pa.large_string())
+        at = pc.fill_null(pc.index_in(pieces, value_set=self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.again[at[at >= 0]] = True
+        new = pieces.filter(pa.array(at < 0))
+        at[at < 0] = len(self.pieces) + np.arange(len(new))
+        ids, starts = self.encode(new)
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.ids, self.starts = np.concatenate([self.ids, ids]), np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        found = self.take(at)
+        if len(self.pieces) > self.kept:
+            stay = np.flatnonzero(self.again)[: self.kept // 2]
+            self.pieces, (self.ids, self.starts) = self.pieces.take(pa.array(stay)), self.take(stay)
+            self.again = np.zeros(len(stay), bool)
+        return found
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and starts of the kept pieces ``at``."""
+        return take_lists(at, self.starts, self.ids), np.concatenate([[0], np.cumsum(np.diff(self.starts)[at])])
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``lookup``, with every piece encoded."""
         each = pieces.to_pylist()
         # Only pieces between a space before and a non-space at the end may stand side by side.
         inner = np.array([p[:1] == " " and not p[-1].isspace() for p in each], bool)

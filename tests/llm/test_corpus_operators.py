@@ -159,6 +159,22 @@ def test_token_files_give_back_all_documents_in_order(spark, docs, nothing, scra
     assert token_files.read_token_files(spark, f"{scratch_dir}/b").count() == 0
 
 
+@pytest.mark.parametrize("kept", [0, 5, 100])
+def test_pieces_are_encoded_once_while_they_are_kept(kept):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
+        encoder = token_files.JoinedEncoder(file.read(), kept)
+    encode, seen = encoder.encode, []
+    encoder.encode = lambda pieces: seen.append(pieces.to_pylist()) or encode(pieces)
+    for words in (["The", " cat", " sat"], [" sat", " on", "The", " mat,"], [" mat,", " cat", " \n"], [" cat"]):
+        ids, starts = encoder.lookup(pa.array(words))
+        each = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == each
+    if kept:
+        assert seen == [["The", " cat", " sat"], [" on", " mat,"], [" \n"], []]
+    else:
+        assert [len(pieces) for pieces in seen] == [3, 4, 3, 1]
+
+
 def test_code_lengths_are_optimal_and_limited():
     lengths = token_files.code_lengths(np.array([1, 1, 2, 4, 8, 16]), 16)
     assert sorted(lengths.tolist()) == [1, 2, 3, 4, 5, 5]
