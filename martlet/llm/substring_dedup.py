@@ -11,7 +11,7 @@ therefore have equal anchors wherever they stand.
 Spark finds the anchors that occur in more than one document. Neighbouring windows
 with the same anchor form a stretch. Stretches that are equal as a whole are settled by one row each; only where an
 anchor stands in different stretches are the single windows of the first document of each stretch compared,
-by the anchor and a 64-bit fingerprint of all their words.
+by the anchor and a 64-bit fingerprint of all their words. Only texts with such windows are shuffled to be cut.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -229,16 +230,31 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     no words. Rows that repeat an id are never compared with each other. An input column with the name of a
     new one is replaced.
     """
-    found = repeated_words(docs, id_col, text_col, window)
+    found = materialize(repeated_words(docs, id_col, text_col, window))
     keyed = docs.withColumns({
         "__id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)), "__key": F.xxhash64(text_col)
     })
     found = found.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__found"))
-    joined = keyed.join(found, ["__id", "__key"], "left").drop("__id", "__key")
+    repeating, clean = _split_by_keys(keyed, found, ["__id", "__key"])
+    joined = repeating.join(found, ["__id", "__key"], "left")
+    joined = joined.unionByName(clean, allowMissingColumns=True).drop("__id", "__key")
     spans = F.struct(F.col(text_col).alias("text"), F.col("__found").alias("found"))
     return _drop_windows(joined.withColumn("__spans", spans).drop("__found"), window)
 
 
+def _split_by_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may have a match in ``keys``, and those that have none and need no shuffle to learn it."""
+    hashed = keys.select(F.xxhash64(*on).alias("key"))
+    table = rows.sparkSession.sparkContext.broadcast(build_filter(hashed, "key", keys.count()))
+
+    @F.pandas_udf("boolean")
+    def may_match(key: pd.Series) -> pd.Series:
+        return pd.Series(possibly_in(table.value, key.to_numpy().view(np.uint64)))
+
+    hit = may_match(F.xxhash64(*on))
+    return rows.where(hit), rows.where(~hit)
+
+
 def _drop_windows(rows: DataFrame, window: int) -> DataFrame:
     added = "kept_text STRING, n_words BIGINT, n_removed BIGINT"
     kept = [c for c in rows.columns if c not in ("__spans", "kept_text", "n_words", "n_removed")]
