@@ -77,12 +77,12 @@ class Codebook:
         bits = self.bits[ids]
         end = np.cumsum(bits)
         at = end - bits
-        placed = self.code[ids] << (32 - bits - (at & 7))
-        size = (int(end[-1]) + 7) // 8 if len(ids) else 0
-        out = np.zeros(size + 4)
-        for k in range(4):  # bits of neighbouring codes never overlap, so a byte is a sum
-            out += np.bincount((at >> 3) + k, weights=(placed >> (24 - 8 * k)) & 255, minlength=size + 4)[: size + 4]
-        return out[:size].astype(np.uint8).tobytes(), at[::STRIDE]
+        placed = self.code[ids] << (64 - bits - (at & 31))  # in the 32-bit word of its first bit and the next one
+        size, word = (int(end[-1]) + 7) // 8 if len(ids) else 0, at >> 5
+        # Bits of neighbouring codes never overlap, so a word is a sum; below 2**53 it is exact.
+        out = np.bincount(word, weights=(placed >> 32) & 0xFFFFFFFF, minlength=size // 4 + 2)
+        out[1:] += np.bincount(word, weights=placed & 0xFFFFFFFF, minlength=len(out) - 1)[: len(out) - 1]
+        return out.astype(">u4").tobytes()[:size], at[::STRIDE]
 
     def decode(self, stream: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Ids of the stretches of ``sizes`` tokens from the bit offsets ``starts``, in order."""
@@ -142,16 +142,16 @@ class JoinedEncoder:
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``lookup``, with every piece encoded."""
-        each = pieces.to_pylist()
         # Only pieces between a space before and a non-space at the end may stand side by side.
-        inner = np.array([p[:1] == " " and not p[-1].isspace() for p in each], bool)
+        size = pc.binary_length(pieces)
+        inner = pc.and_(pc.starts_with(pieces, " "), pc.equal(pc.binary_length(pc.utf8_rtrim_whitespace(pieces)), size))
+        together, apart = pieces.filter(inner), pieces.filter(pc.invert(inner))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(together)], together), pa.scalar("", together.type))
+        found = self.tokenizer.encode_batch_fast([*joined.to_pylist(), *apart.to_pylist()], add_special_tokens=False)
+        inner = inner.to_numpy(zero_copy_only=False)
         order = np.concatenate([np.flatnonzero(inner), np.flatnonzero(~inner)])
-        joined = "".join([p for p, x in zip(each, inner) if x])
-        found = self.tokenizer.encode_batch_fast(
-            [joined, *[p for p, x in zip(each, inner) if not x]], add_special_tokens=False
-        )
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
-        ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)[order])
+        ends = np.cumsum(size.to_numpy(zero_copy_only=False).astype(np.int64)[order])
         starts = np.concatenate([[0], np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, side="right")])
         back = np.argsort(order)
         sizes = np.diff(starts)[back]

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -184,6 +185,40 @@ def test_pieces_are_encoded_once_while_they_are_kept(kept):
         assert [len(pieces) for pieces in seen] == [3, 4, 3, 1]
 
 
+def test_common_pieces_reach_the_tokenizer_as_one_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
+        encoder = token_files.JoinedEncoder(file.read())
+    tokenizer, held = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            held.append(tracemalloc.get_traced_memory()[0])
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    words = [f" w{i}" for i in range(20_000)] + [" end\u2003", "\u00a0", " ", "x"]
+    pieces = pa.array(words, pa.large_string())
+    tracemalloc.start()
+    try:
+        ids, starts = encoder.encode(pieces)
+    finally:
+        tracemalloc.stop()
+    assert held[0] < 500_000  # a string for each piece takes over a million bytes
+    for i in [*range(0, 20_000, 500), *range(20_000, len(words))]:
+        assert ids[starts[i] : starts[i + 1]].tolist() == tokenizer.encode(words[i], add_special_tokens=False).ids
+
+
+def test_packed_codes_follow_each_other_bit_by_bit():
+    counts = np.array([1, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 16384, 32768])
+    book = token_files.Codebook(np.arange(len(counts)), token_files.code_lengths(counts, 16))
+    for n in (0, 1, 2, 9, 700):
+        ids = np.array([RNG.randrange(len(counts)) for _ in range(n)], np.int64)
+        bits = "".join(f"{book.code[i]:0{book.bits[i]}b}" for i in ids)
+        stream, points = book.encode(ids)
+        assert "".join(f"{x:08b}" for x in stream) == bits + "0" * (-len(bits) % 8)
+        assert points.tolist() == [int(book.bits[ids[:k]].sum()) for k in range(0, n, token_files.STRIDE)]
+
+
 def test_code_lengths_are_optimal_and_limited():
     lengths = token_files.code_lengths(np.array([1, 1, 2, 4, 8, 16]), 16)
     assert sorted(lengths.tolist()) == [1, 2, 3, 4, 5, 5]
