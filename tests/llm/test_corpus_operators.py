@@ -139,12 +139,16 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text():
 
 
 def test_texts_without_repeats_are_not_shuffled(spark):
-    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(200)]
-    copies = [(i + 200, text) for i, text in texts[:5]]
-    found = substring_dedup.remove_repeats(spark.createDataFrame(texts + copies, "doc_id INT, text STRING").coalesce(1))
-    removed = {r.doc_id: r.n_removed for r in found.collect()}
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in reversed(range(200))]
+    copies = [(i + 200, text) for i, text in texts[-5:]]
+    docs = spark.createDataFrame(texts + copies, "doc_id INT, text STRING").coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert removed == {i: 60 * (i >= 200) for i in range(205)}
-    assert [i for i in removed if i < 200] == list(range(200))  # a shuffle would mix them
+    assert [i for i in removed if i < 200] == [i for i, _ in texts]  # a shuffle and its sort would change the order
 
 
 def test_encoded_rows_keep_other_columns(docs, nothing):
