@@ -7,6 +7,7 @@ each distinct word of a block, and everything per occurrence stays in numpy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,12 @@ def take_lists(codes: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.
     return values[np.repeat(starts[:-1][codes] - ends + sizes, sizes) + np.arange(ends[-1])]
 
 
+def join_lists(codes: np.ndarray, offsets: np.ndarray, values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(joined, bounds)``: group i joins the lists ``codes[offsets[i]:offsets[i + 1]]`` of ``take_lists``."""
+    ends = np.concatenate([[0], np.cumsum(np.diff(starts)[codes])]).astype(np.int64)
+    return take_lists(codes, starts, values), ends[offsets]
+
+
 def map_texts(
     df: DataFrame, text_col: str, fields: str, fn: Callable[[pa.Array], list], keep: list[str] | None = None
 ) -> DataFrame:
@@ -104,21 +111,74 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+@cache
+def letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool)
+
+
+@cache
+def blanks() -> np.ndarray:
+    """For each code point, whether it is white space, also in the wider sense of some libraries."""
+    return np.fromiter((chr(i).isspace() for i in range(0x110000)), bool)
+
+
+def bytes_and_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all ``texts``, one after the other, and where each one starts; the last number is the total size."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def characters_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points of the characters that end just before the bytes ``at``."""
+    found = data[at - 1].astype(np.int64)
+    wide = np.flatnonzero(found >= 0x80)
+    found[wide] &= 0x3F
+    for more in (1, 2, 3):
+        byte = data[at[wide] - 1 - more].astype(np.int64)
+        first = byte >= 0xC0
+        found[wide] |= (byte & np.where(first, 0x3F >> more, 0x3F)) << (6 * more)
+        wide = wide[~first]
+    return found
+
+
+def number_parts(data: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """As ``number_items`` for the parts of texts cut before the bytes ``cuts``. An empty text has one empty part."""
+    cuts = cuts[np.isin(cuts, ends, invert=True)]
+    first = np.searchsorted(cuts, ends)
+    bounds = np.insert(cuts, first, ends)
+    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+    return parts.indices.to_numpy().astype(np.int64), first + np.arange(len(ends)), parts.dictionary
+
+
 def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Numbers the pieces of ``texts`` cut before each space that follows a non-space.
 
     Byte-level pre-tokenizers never join characters across such a cut, nor look past it, so a text's tokens are
     those of its pieces, one after the other.
     """
-    mark, n = "\0", 0
-    while pc.any(pc.match_substring(texts, mark)).as_py():
-        mark, n = f"\0{n}\0", n + 1
-    cut = pc.replace_substring(texts, " ", mark + " ")
-    odd = pc.or_(pc.match_substring_regex(texts, r"[\s\p{Z}\x0b\x1c-\x1f\x85] "), pc.starts_with(texts, " "))
-    if pc.any(odd).as_py():
-        careful = pc.replace_substring_regex(texts, r"([^\s\p{Z}\x0b\x1c-\x1f\x85]) ", r"\1" + mark + " ")
-        cut = pc.if_else(odd, careful, cut)
-    return number_items(pc.split_pattern(cut, mark))
+    data, ends = bytes_and_ends(texts)
+    cuts = np.flatnonzero(data == ord(" "))
+    return number_parts(data, ends, cuts[~blanks()[characters_before(data, cuts)]])
+
+
+MARKS = np.isin(np.arange(256), list(b"\n!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))  # no apostrophe: it may belong to letters
+LINE_STARTS = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE0)])  # first bytes that are never of white space
+
+
+def split_marks(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Numbers the parts of ``pieces`` cut between a letter and the punctuation or line end after it, and after single line ends.
+
+    Byte-level pre-tokenizers cut there too. So a word is the same part before a comma, a stop or a space.
+    """
+    data, ends = bytes_and_ends(pieces)
+    marks = np.flatnonzero(MARKS[data])
+    lines = np.flatnonzero(data[:-1] == ord("\n"))
+    lines = lines[LINE_STARTS[data[lines + 1]]]
+    lines = lines[~blanks()[characters_before(data, lines)]] + 1
+    return number_parts(data, ends, np.union1d(marks[letters()[characters_before(data, marks)]], lines))
 
 
 class PieceCache:
@@ -147,6 +207,4 @@ def encode_texts(texts: pa.Array, encoder) -> tuple[np.ndarray, np.ndarray]:
     ``encoder.lookup`` gives the ids of an array of distinct pieces, as that of ``PieceCache`` does.
     """
     codes, offsets, pieces = split_pieces(texts)
-    ids, starts = encoder.lookup(pieces)
-    sizes = np.concatenate([[0], np.cumsum(np.diff(starts)[codes])]).astype(np.int64)
-    return take_lists(codes, starts, ids), sizes[offsets]
+    return join_lists(codes, offsets, *encoder.lookup(pieces))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.text import BLOCK_BYTES, as_texts, blocks, encode_texts, take_lists
+from martlet.llm.text import BLOCK_BYTES, as_texts, blocks, encode_texts, join_lists, split_marks, take_lists
 from martlet.sources import materialize, output_dir, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -68,9 +68,8 @@ class Codebook:
         self.code = np.zeros_like(self.bits)
         self.bits[ids], self.code[ids] = lengths, left >> (self.most - lengths)
         size = 1 << self.most
-        self.id_at, self.bits_at = np.zeros(size, np.uint32), np.ones(size, np.int64)
-        used = int(step.sum())
-        self.id_at[:used], self.bits_at[:used] = np.repeat(ids, step), np.repeat(lengths, step)
+        self.entry_at = np.ones(size, np.int64)  # id and number of bits of the code that these bits start with
+        self.entry_at[: int(step.sum())] = np.repeat(ids.astype(np.int64) << 6 | lengths, step)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bit stream of ``ids`` and the bit offset of every ``STRIDE``-th one."""
@@ -86,16 +85,16 @@ class Codebook:
 
     def decode(self, stream: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Ids of the stretches of ``sizes`` tokens from the bit offsets ``starts``, in order."""
-        p = np.concatenate([stream, np.zeros(4, np.uint8)]).astype(np.uint32)
-        words = (p[:-3] << 24) | (p[1:-2] << 16) | (p[2:-1] << 8) | p[3:]
         steps = int(sizes.max(initial=0))
-        out = np.zeros((len(starts), steps), np.uint32)
-        at, last, mask = starts.astype(np.int64), len(words) - 1, (1 << self.most) - 1
+        p = np.concatenate([stream, np.zeros(steps * self.most // 8 + 4, np.uint8)]).astype(np.uint32)  # short stretches read on
+        words = (p[:-3] << 24) | (p[1:-2] << 16) | (p[2:-1] << 8) | p[3:]
+        out = np.zeros((steps, len(starts)), np.uint32)
+        at, unused = starts.astype(np.int64), np.uint32(32 - self.most)
         for k in range(steps):
-            slot = (words[np.minimum(at >> 3, last)] >> (32 - self.most - (at & 7))) & mask
-            out[:, k] = self.id_at[slot]
-            at += self.bits_at[slot]
-        return out[np.arange(steps) < sizes[:, None]]
+            entry = self.entry_at[words[at >> 3] << (at & 7).astype(np.uint32) >> unused]
+            out[k] = entry >> 6
+            at += entry & 63
+        return out.T[np.arange(steps) < sizes[:, None]]
 
 
 class JoinedEncoder:
@@ -158,20 +157,33 @@ class JoinedEncoder:
         return take_lists(back, starts, ids), np.concatenate([[0], np.cumsum(sizes)])
 
 
-_ENCODERS: dict[int, JoinedEncoder] = {}
+class WordEncoder:
+    """Encodes pieces word by word, so that a word with a comma or a stop is not encoded again."""
+
+    def __init__(self, definition: str):
+        self.words = JoinedEncoder(definition)
+
+    def lookup(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, starts)``: the ids of piece i are ``ids[starts[i]:starts[i + 1]]``."""
+        codes, offsets, words = split_marks(pieces)
+        return join_lists(codes, offsets, *self.words.lookup(words))
+
+
+_ENCODERS: dict[int, WordEncoder] = {}
 
 
-def joined_encoder(definition: str) -> JoinedEncoder:
+def word_encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, built once."""
     key = hash(definition)
     if key not in _ENCODERS:
-        _ENCODERS[key] = JoinedEncoder(definition)
+        _ENCODERS[key] = WordEncoder(definition)
     return _ENCODERS[key]
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, definition: str, end_id: int) -> tuple[DataFrame, str]:
-    """``(id, tokens)`` of each row and the number format of ``tokens``: 16-bit integers if all ids fit, else 32-bit.
+    """``(id, tokens, seen, times)`` of each row and the number format of ``tokens``: 16-bit integers if all ids fit, else 32-bit.
 
+    One row in each block of texts has the different tokens ``seen`` in the block and how many ``times``; the others have NULL.
     The rows are saved, so each text is encoded once for the counts and for the files.
     """
     from tokenizers import Tokenizer
@@ -184,31 +196,26 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, definition: str, end_i
         for batch in batches:
             texts = as_texts(batch.column(1))
             for a, b in blocks(texts, ENCODED_BYTES):
-                tokens, bounds = encode_texts(texts[a:b], joined_encoder(shared.value))
-                blob = np.insert(tokens, bounds[1:], end_id).astype(kind).tobytes()
+                tokens, bounds = encode_texts(texts[a:b], word_encoder(shared.value))
+                tokens = np.insert(tokens, bounds[1:], end_id)
+                times = np.bincount(tokens)
+                seen = np.flatnonzero(times)
+                blob = tokens.astype(kind).tobytes()
                 ends = (bounds + np.arange(len(bounds))) * np.dtype(kind).itemsize
                 each = pa.array([blob[i:j] for i, j in zip(ends[:-1], ends[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), each], names=["id", "tokens"])
+                counts = [pa.array([x, *[None] * (b - a - 1)], pa.list_(pa.int64())) for x in (seen, times[seen])]
+                names = ["id", "tokens", "seen", "times"]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), each, *counts], names=names)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return materialize(rows.mapInArrow(encode, "id BIGINT, tokens BINARY")), kind
+    fields = "id BIGINT, tokens BINARY, seen ARRAY<BIGINT>, times ARRAY<BIGINT>"
+    return materialize(rows.mapInArrow(encode, fields)), kind
 
 
-def count_tokens(tokenized: DataFrame, kind: str) -> DataFrame:
+def count_tokens(tokenized: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each token ``id`` in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
-        for batch in batches:
-            for a, b in blocks(batch.column(0)):
-                tokens = np.frombuffer(b"".join(batch.column(0)[a:b].to_pylist()), kind)
-                new = np.bincount(tokens, minlength=len(total))
-                new[: len(total)] += total
-                total = new
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([ids, total[ids]], names=["id", "n"])
-
-    return tokenized.select("tokens").mapInArrow(count, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n"))
+    each = tokenized.select(F.explode(F.arrays_zip("seen", "times")).alias("x"))
+    return each.groupBy(F.col("x.seen").alias("id")).agg(F.sum("x.times").alias("n"))
 
 
 def write_token_files(
@@ -228,7 +235,7 @@ def write_token_files(
     spark = docs.sparkSession
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)) as file:
         tokenized, kind = tokenize(docs, id_col, text_col, file.read(), end_id)
-    counts = count_tokens(tokenized, kind).orderBy("id").toPandas()
+    counts = count_tokens(tokenized).orderBy("id").toPandas()
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = code_lengths(n, max(16, len(ids).bit_length() + 2))
     codebook = spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id BIGINT, bits BIGINT")
@@ -253,7 +260,7 @@ def write_token_files(
                 first += len(tokens)
 
     order = ["id", F.xxhash64("tokens")]
-    ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = tokenized.select("id", "tokens").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(pack, BLOCK_FIELDS).write.parquet(posixpath.join(path, "blocks"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, substring_dedup
 from martlet.llm import token_files, toxicity, url_filters
+from martlet.llm.text import encode_texts
 
 RNG = random.Random(7)
 WORDS = ["".join(RNG.choice("abcdeé") for _ in range(RNG.randint(1, 6))) for _ in range(400)]
@@ -212,6 +213,33 @@ def test_common_pieces_reach_the_tokenizer_as_one_text():
         assert ids[starts[i] : starts[i + 1]].tolist() == tokenizer.encode(words[i], add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
+        encoder = token_files.WordEncoder(file.read())
+    encode, seen = encoder.words.encode, []
+    encoder.words.encode = lambda words: seen.extend(words.to_pylist()) or encode(words)
+    tokenizer = encoder.words.tokenizer
+    for pieces in ([" cat", " cat,", " cat.\nThe", "The"], [" cat!!", " é.\n\nThe", " cat's", " cat\nThe"], [" é", " \nThe", "", "."]):
+        ids, starts = encoder.lookup(pa.array(pieces, pa.large_string()))
+        each = [tokenizer.encode(p, add_special_tokens=False).ids for p in pieces]
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == each
+    assert len(seen) == len(set(seen))
+    assert [w for w in seen if "cat" in w] == [" cat", " cat's"]  # an apostrophe may belong to the word
+    assert [w for w in seen if "é" in w] == [" é"]
+
+
+def test_cut_texts_have_the_tokens_of_whole_ones():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
+        encoder = token_files.WordEncoder(file.read())
+    parts = [*"  \n\nabéß世😀'.,$9\0\t\x1c\x85”\u0301\u00a0\u2003\u3000", "'s", "<|endoftext|>"]
+    texts = ["".join(RNG.choices(parts, k=RNG.randrange(12))) for _ in range(20_000)]
+    every = map(chr, [*range(0xD800), *range(0xE000, 0x110000)])
+    texts += ["", *(f"{c}.\n{c}" for c in every if c.isalpha())]
+    ids, bounds = encode_texts(pa.array(["left out ", *texts], pa.large_string())[1:], encoder)
+    each = encoder.words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(ids[a:b].tolist() == x.ids for a, b, x in zip(bounds[:-1], bounds[1:], each))
+
+
 def test_packed_codes_follow_each_other_bit_by_bit():
     counts = np.array([1, 1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 16384, 32768])
     book = token_files.Codebook(np.arange(len(counts)), token_files.code_lengths(counts, 16))
